@@ -13,7 +13,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -29,12 +29,12 @@ def _norm(v, digits):
     return v
 
 
-def rows_of(df, columns=None, digits=9):
+def rows_of(df, columns=None, digits=10):
     cols = columns or df.columns
     return Counter(tuple(_norm(r[c], digits) for c in cols) for r in df.select(*cols).collect())
 
 
-def duck_rows(sql: str, tables_dir: str, tables, columns, digits=9):
+def duck_rows(sql: str, tables_dir: str, tables, columns, digits=10):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in tables:

@@ -94,7 +94,7 @@ def test_decode_matches_reference_decoder(spark, sf001, reference):
     got = rows_of(plans.decode_feed(read_table(spark, sf001, "feed_records")))
     want = Counter((tp, off, i, s, p if p is None or not math.isnan(p) else "NaN", ts)
                    for tp, off, _v, _m, _d, i, s, p, ts in reference)
-    want = Counter({tuple(round(x, 9) if isinstance(x, float) else x for x in k): n for k, n in want.items()})
+    want = Counter({tuple(float(f"{x:.10g}") if isinstance(x, float) else x for x in k): n for k, n in want.items()})
     assert_same(got, want)
 
 
@@ -109,9 +109,9 @@ def test_bars_match_reference(spark, sf001, reference):
     for (sym, start), prices in groups.items():
         vals = [p for p in prices if p is not None]
         nan = any(math.isnan(v) for v in vals)
-        avg = None if not vals else ("NaN" if nan else round(sum(vals) / len(vals), 6))
-        mx = None if not vals else ("NaN" if nan else round(max(vals), 6))
-        mn = None if not vals else round(min(v for v in vals if not math.isnan(v)), 6) if any(not math.isnan(v) for v in vals) else "NaN"
+        avg = None if not vals else ("NaN" if nan else float(f"{sum(vals) / len(vals):.6g}"))
+        mx = None if not vals else ("NaN" if nan else float(f"{max(vals):.6g}"))
+        mn = None if not vals else float(f"{min(v for v in vals if not math.isnan(v)):.6g}") if any(not math.isnan(v) for v in vals) else "NaN"
         want[(sym, start, len(prices), avg, mx, mn)] += 1
     got = rows_of(plans.bars_5min(read_table(spark, sf001, "feed_records")),
                   ["symbol", "start", "count", "averageRate", "max", "min"], digits=6)

@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.plans import feed as feed_plans
-from tickbars.sources.catalog import read_table
+from tickbars.plans import sessions as session_plans
+from tickbars.plans import words as word_plans
+from tickbars.sources.catalog import read_table, table_path
+from tickbars.sources.workdir import fresh_dir
 from tickbars.sources.spread import spread_for_cpu
 
 
@@ -71,3 +74,51 @@ def tick_replay_publish(spark: SparkSession, root: str) -> DataFrame:
 def feed_symbol_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Instruments seen in the feed with tick counts and time span."""
     return feed_plans.symbol_catalog(_feed(spark, root))
+
+
+# --- daily sessions -----------------------------------------------------------
+
+
+def _sessions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "daily_sessions")
+
+
+def session_daily_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sessions with direction and mid-price."""
+    return session_plans.enrich_daily(_sessions(spark, root))
+
+
+def session_rollup_29d(spark: SparkSession, root: str) -> DataFrame:
+    """29-day rollups per instrument."""
+    return session_plans.rollup(_sessions(spark, root), 29)
+
+
+def session_rollup_custom(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """k-day rollups per instrument; weekly by default."""
+    return session_plans.rollup(_sessions(spark, root), days)
+
+
+def session_batch(
+    spark: SparkSession, root: str, store_path: str | None = None, export_root: str | None = None
+) -> DataFrame:
+    """Store daily and rollup rows, export both as CSV, and return the store."""
+    store_path = store_path or fresh_dir(spark, "session-store")
+    export_root = export_root or fresh_dir(spark, "session-export")
+    return session_plans.run_session_job(_sessions(spark, root), store_path, export_root)
+
+
+def session_export_csv(spark: SparkSession, root: str, export_root: str | None = None) -> DataFrame:
+    """Export daily and rollup rows as header-less CSV and return them as read back."""
+    export_root = export_root or fresh_dir(spark, "session-export")
+    store = session_plans.write_store(_sessions(spark, root), f"{export_root}/store")
+    daily, rolled = session_plans.export_store(store, export_root)
+    return session_plans.read_exports(spark, daily, rolled)
+
+
+# --- text -----------------------------------------------------------------------
+
+
+def word_count_batch(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Word counts of the purchase log, written and read back."""
+    output_path = output_path or fresh_dir(spark, "word-count")
+    return word_plans.run_word_count(spark, table_path(root, "purchase_lines"), output_path)
