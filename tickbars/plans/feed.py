@@ -132,6 +132,24 @@ def backfill_rows(feed: DataFrame) -> DataFrame:
     return raw.unionByName(one).unionByName(five).select(*BAR_COLUMNS)
 
 
+def write_backfill(feed: DataFrame, store_path: str) -> None:
+    """Write the rebuilt price store, partitioned by ``interval``, replacing its partitions.
+
+    The feed is decoded once: raw points are written first, and both bar
+    widths aggregate the compact raw-point partition read back from storage,
+    which also cuts the lineage back to the JSON payloads.
+    """
+    from tickbars.sources.store import PRICE_STORE_SCHEMA, read_store, write_partitioned
+
+    spark = feed.sparkSession
+    write_partitioned(raw_points_as_store_rows(ticks_of(feed)), store_path, ("interval",))
+    points = read_store(spark, store_path, PRICE_STORE_SCHEMA, tags=["0"]).select(
+        F.col("start").alias("timestamp"), F.col("averageRate").alias("rateUsd"), "symbol"
+    )
+    bars_rows = window_bars(points, 60, ONE_MINUTE_TAG).unionByName(window_bars(points, 300, FIVE_MINUTE_TAG))
+    write_partitioned(bars_rows.select(*BAR_COLUMNS), store_path, ("interval",))
+
+
 def replay_envelopes(feed: DataFrame) -> DataFrame:
     """Ticks re-encoded as clean JSON envelopes, keyed by symbol.
 
@@ -166,3 +184,104 @@ def symbol_catalog(feed: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
+
+
+# Decoded ticks in portable SQL over a ``feed_records`` view (DuckDB dialect);
+# the other feed queries' SQL builds on it. Used to test this module.
+FEED_TICKS_SQL = r"""
+WITH raw AS (
+  SELECT topic_partition, msg_offset, msg_ts, value, try(decode(value)) AS txt FROM feed_records
+), doc AS (
+  SELECT *, CASE
+      WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON
+      WHEN json_valid(replace(txt, '''', '"')) AND json_type(replace(txt, '''', '"')::JSON) = 'OBJECT'
+        THEN replace(txt, '''', '"')::JSON
+    END AS j
+  FROM raw
+), fields AS (
+  SELECT *, j IS NOT NULL AS decoded,
+    CASE WHEN json_type(j, '$.data') = 'OBJECT' THEN json_extract_string(j, '$.data.id') END AS id,
+    CASE WHEN json_type(j, '$.data') = 'OBJECT' THEN json_extract_string(j, '$.data.symbol') END AS symbol,
+    CASE WHEN json_type(j, '$.data') = 'OBJECT'
+          AND json_type(j, '$.data.rateUsd') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT')
+         THEN json_extract_string(j, '$.data.rateUsd') END AS rate_text,
+    CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+         THEN make_timestamp(CAST(json_extract(j, '$.timestamp') AS BIGINT) // 1000 * 1000000) END AS "timestamp"
+  FROM doc
+)
+SELECT topic_partition, msg_offset, msg_ts, value, decoded, id, symbol,
+       CASE WHEN regexp_matches(rate_text, '^\s*(NaN|[+-]?(Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?))\s*$')
+            THEN TRY_CAST(trim(rate_text) AS DOUBLE) END AS rateUsd,
+       "timestamp"
+FROM fields
+"""
+
+FEED_DECODE_SQL = f"""
+SELECT topic_partition, msg_offset, id, symbol, rateUsd, "timestamp" FROM ({FEED_TICKS_SQL})
+"""
+
+FEED_QUARANTINE_SQL = f"""
+SELECT topic_partition, msg_offset, reason, decode(value) AS payload FROM (
+  SELECT *, CASE WHEN NOT decoded THEN 'undecodable' WHEN symbol IS NULL THEN 'no_symbol'
+                 WHEN "timestamp" IS NULL THEN 'no_time' WHEN rateUsd IS NULL THEN 'no_price' END AS reason
+  FROM ({FEED_TICKS_SQL})
+) WHERE reason IS NOT NULL
+"""
+
+FEED_QUALITY_DAILY_SQL = f"""
+WITH t AS (
+  SELECT *, lag(value) OVER (PARTITION BY topic_partition ORDER BY msg_offset) AS prev FROM ({FEED_TICKS_SQL})
+)
+SELECT CAST(msg_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE NOT decoded) AS undecodable,
+       count(*) FILTER (WHERE "timestamp" IS NULL) AS no_time,
+       count(*) FILTER (WHERE rateUsd IS NULL) AS no_price,
+       count(*) FILTER (WHERE value = prev) AS repeats,
+       count(*) FILTER (WHERE epoch_us(msg_ts) - epoch_us("timestamp") > 60000000) AS late
+FROM t GROUP BY 1
+"""
+
+RAW_POINTS_SQL = f"""
+SELECT "timestamp" AS start, '0' AS interval, rateUsd AS averageRate, symbol FROM ({FEED_TICKS_SQL})
+"""
+
+
+def bars_sql(width_seconds: int, tag: str) -> str:
+    """Bars of a width in portable SQL over a ``feed_records`` view."""
+    bucket = f"time_bucket(INTERVAL '{int(width_seconds)} seconds', \"timestamp\", TIMESTAMP '1970-01-01')"
+    return f"""
+SELECT {bucket} AS start, {bucket} + INTERVAL '{int(width_seconds)} seconds' AS "end", symbol,
+       avg(rateUsd) AS averageRate, count(*) AS count, max(rateUsd) AS max, min(rateUsd) AS min,
+       '{tag}' AS interval
+FROM ({FEED_TICKS_SQL}) WHERE "timestamp" IS NOT NULL GROUP BY {bucket}, symbol
+"""
+
+
+BARS_1MIN_SQL = bars_sql(60, "1mn")
+BARS_5MIN_SQL = bars_sql(300, "5mn")
+BARS_1H_SQL = bars_sql(3600, "1h")
+
+PRICE_STORE_BACKFILL_SQL = f"""
+SELECT start, NULL::TIMESTAMP AS "end", symbol, averageRate, NULL::BIGINT AS count,
+       NULL::DOUBLE AS max, NULL::DOUBLE AS min, interval FROM ({RAW_POINTS_SQL})
+UNION ALL SELECT start, "end", symbol, averageRate, count, max, min, interval FROM ({BARS_1MIN_SQL})
+UNION ALL SELECT start, "end", symbol, averageRate, count, max, min, interval FROM ({BARS_5MIN_SQL})
+"""
+
+FEED_SYMBOL_CATALOG_SQL = f"""
+SELECT id, symbol, count(*) AS ticks, count(rateUsd) AS priced,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM ({FEED_TICKS_SQL}) WHERE symbol IS NOT NULL GROUP BY id, symbol
+"""
+
+
+def streamed_bars_sql(width_seconds: int, tag: str, delay_seconds: int) -> str:
+    """Bars a stream emits when read as one micro-batch: closed by the watermark."""
+    return f"""
+SELECT * FROM ({bars_sql(width_seconds, tag)})
+WHERE "end" <= (SELECT max("timestamp") FROM ({FEED_TICKS_SQL})) - INTERVAL '{int(delay_seconds)} seconds'
+"""
+
+
+STREAM_BARS_1MIN_SQL = streamed_bars_sql(60, "1mn", 60)
+STREAM_BARS_5MIN_SQL = streamed_bars_sql(300, "5mn", 300)
