@@ -55,3 +55,10 @@ def assert_same(got: Counter, want: Counter):
         f"{sum(missing.values())} missing e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra e.g. {list(extra)[:3]}"
     )
+
+
+def data_root() -> str:
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
+    import os
+
+    return os.environ["TEST_DATA_DIR"]

@@ -13,7 +13,7 @@ from tickbars.operators.text import WORD_COUNT_SQL
 from tickbars.plans import sessions as plans
 from tickbars.sources.catalog import schema_of
 
-from conftest import data_root
+from helpers import data_root
 from helpers import assert_same, duck_rows, rows_of
 
 # Made-up sessions covering up, down, flat and incomplete days.

@@ -43,11 +43,10 @@ COMPARE_PROBES = (("dht22-1", "indoor"), ("ds18b20-out", "outdoor"))
 
 # The example price dashboard's symbol.
 SYMBOL = "KVT"
-from tickbars.sources.spread import spread_for_cpu
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, root, "feed_records"))
+    return read_table(spark, root, "feed_records")
 
 
 # --- feed -------------------------------------------------------------------

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK = 1 << 20
+DEFAULT_CHUNK = 1 << 16
 
 
 def with_previous(

@@ -22,6 +22,7 @@ from tickbars.operators.bars import (
     window_bars,
 )
 from tickbars.operators.sequence import with_previous
+from tickbars.sources.spread import spread_for_cpu
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
@@ -31,12 +32,16 @@ LATE_AFTER_SECONDS = 60
 
 def decode_feed(feed: DataFrame) -> DataFrame:
     """Feed records with their ticks: ``topic_partition, msg_offset, id, symbol, rateUsd, timestamp``."""
-    return with_ticks(feed.select(*MESSAGE_KEY, "value")).select(*MESSAGE_KEY, *TICK_COLUMNS)
+    return with_ticks(spread_for_cpu(feed.select(*MESSAGE_KEY, "value"))).select(*MESSAGE_KEY, *TICK_COLUMNS)
 
 
 def ticks_of(feed: DataFrame) -> DataFrame:
-    """Just the tick columns of every message, in no particular order."""
-    return with_ticks(feed.select("value")).select(*TICK_COLUMNS)
+    """Just the tick columns of every message, in no particular order.
+
+    Decoding is the CPU-heavy first step, so a narrow input is spread over
+    the cluster's cores before it (see :mod:`tickbars.sources.spread`).
+    """
+    return with_ticks(spread_for_cpu(feed.select("value"))).select(*TICK_COLUMNS)
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
     Reasons, in order: ``undecodable``, ``no_symbol``, ``no_time``,
     ``no_price``. NaN counts as a price.
     """
-    decoded = with_ticks(feed.select(*MESSAGE_KEY, "value"))
+    decoded = with_ticks(spread_for_cpu(feed.select(*MESSAGE_KEY, "value")))
     reason = (
         F.when(~F.col("decoded"), F.lit("undecodable"))
         .when(F.col("symbol").isNull(), F.lit("no_symbol"))
@@ -74,15 +79,12 @@ def quality_daily(feed: DataFrame, chunk: int | None = None) -> DataFrame:
     event time trails the broker time by more than a minute.
     """
     kwargs = {} if chunk is None else {"chunk": chunk}
-    staged = with_previous(
-        feed.select(*MESSAGE_KEY, "value", "msg_ts"),
-        ["topic_partition"],
-        "msg_offset",
-        "value",
-        "prev_value",
-        **kwargs,
+    # Decode first, spread over all cores; the look-back then shuffles the
+    # decoded rows by (topic partition, offset chunk).
+    decoded = with_ticks(spread_for_cpu(feed.select(*MESSAGE_KEY, "value", "msg_ts")))
+    decoded = with_previous(
+        decoded, ["topic_partition"], "msg_offset", "value", "prev_value", **kwargs
     )
-    decoded = with_ticks(staged)
     late = micros_between(F.col("msg_ts"), F.col("timestamp")) > LATE_AFTER_SECONDS * 1_000_000
 
     def flag(cond):

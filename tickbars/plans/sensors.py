@@ -131,6 +131,7 @@ def downsample_all(readings: DataFrame, start: dt.datetime, end: dt.datetime,
         rows.select("host_name", "sensor_type", "ts", F.col("sensor_value").alias("value")),
         n,
         keys=["host_name", "sensor_type"],
+        materialize=True,
     )
     return peaks.select("host_name", "sensor_type", "ts", "value")
 

@@ -30,8 +30,13 @@ def kafka_feed_stream(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Subscribe to a feed topic. Needs the Spark Kafka connector on the classpath."""
+    """Subscribe to a feed topic. Needs the Spark Kafka connector on the classpath.
+
+    ``min_partitions`` splits each topic partition's offset range so a topic
+    with few partitions still decodes on every core, without a shuffle.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -40,6 +45,8 @@ def kafka_feed_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     return reader.load().select(
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),

@@ -40,9 +40,17 @@ BAR_SPECS = ((ONE_MINUTE_TAG, 60, 60), (FIVE_MINUTE_TAG, 300, 300))
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def stream_ticks(records: DataFrame) -> DataFrame:
-    """Decoded ticks of a feed stream; nothing is filtered."""
-    return with_ticks(records.select("value")).select(*TICK_COLUMNS)
+def stream_ticks(records: DataFrame, spread: int | None = None) -> DataFrame:
+    """Decoded ticks of a feed stream; nothing is filtered.
+
+    With ``spread``, each micro-batch is repartitioned round-robin into that
+    many partitions before the CPU-heavy decoding, for sources that arrive
+    in fewer splits than there are cores.
+    """
+    values = records.select("value")
+    if spread:
+        values = values.repartition(spread)
+    return with_ticks(values).select(*TICK_COLUMNS)
 
 
 def streamed_bars(ticks: DataFrame, width_seconds: int, tag: str, delay_seconds: int) -> DataFrame:
@@ -96,15 +104,17 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
 
 
 def run_ingest(spark: SparkSession, open_feed: Callable[[], DataFrame], store: str, checkpoints: str,
-               trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+               trigger: dict = AVAILABLE_NOW, spread: int | None = None) -> list[StreamingQuery]:
     """Run raw points and both bar widths together into one store and wait for them.
 
     ``open_feed`` returns a fresh feed stream; each query reads the feed on
     its own, as separate streaming queries must.
     """
-    queries = [start_raw_points(stream_ticks(open_feed()), store, checkpoints, trigger)]
+    queries = [start_raw_points(stream_ticks(open_feed(), spread), store, checkpoints, trigger)]
     for tag, width, delay in BAR_SPECS:
-        queries.append(start_bars(stream_ticks(open_feed()), tag, width, delay, store, checkpoints, trigger))
+        queries.append(
+            start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
+        )
     await_all(spark, queries)
     return queries
 
@@ -126,7 +136,11 @@ def ingest_from_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, s
     Without a trigger the queries run until stopped or until one fails.
     """
     trig = trigger or {"processingTime": "10 seconds"}
-    return run_ingest(spark, lambda: kafka_feed_stream(spark, bootstrap_servers, topic), store, checkpoints, trig)
+    cores = spark.sparkContext.defaultParallelism
+    return run_ingest(
+        spark, lambda: kafka_feed_stream(spark, bootstrap_servers, topic, min_partitions=cores),
+        store, checkpoints, trig,
+    )
 
 
 class _DropRecorder(StreamingQueryListener):
@@ -154,7 +168,7 @@ class _DropRecorder(StreamingQueryListener):
 
 
 def late_tick_report(spark: SparkSession, open_feed: Callable[[], DataFrame], store: str,
-                     checkpoints: str, trigger: dict = AVAILABLE_NOW) -> DataFrame:
+                     checkpoints: str, trigger: dict = AVAILABLE_NOW, spread: int | None = None) -> DataFrame:
     """Run the bar streams and report, per bar width and micro-batch, the ticks
     Spark dropped for arriving behind the watermark.
 
@@ -166,7 +180,7 @@ def late_tick_report(spark: SparkSession, open_feed: Callable[[], DataFrame], st
     spark.streams.addListener(recorder)
     try:
         queries = [
-            start_bars(stream_ticks(open_feed()), tag, width, delay, store, checkpoints, trigger)
+            start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
             for tag, width, delay in BAR_SPECS
         ]
         await_all(spark, queries)
@@ -190,20 +204,24 @@ def _archive(spark: SparkSession, root: str) -> Callable[[], DataFrame]:
     return lambda: archived_feed_stream(spark, table_path(root, "feed_records"))
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def tick_stream_ingest(spark: SparkSession, root: str, store: str | None = None,
                        checkpoints: str | None = None) -> DataFrame:
     """Replay the archived feed through the live job to its end; return the store."""
     work = fresh_dir(spark, "tick-ingest")
     store = store or f"{work}/store"
     checkpoints = checkpoints or f"{work}/checkpoints"
-    run_ingest(spark, _archive(spark, root), store, checkpoints)
+    run_ingest(spark, _archive(spark, root), store, checkpoints, spread=_cores(spark))
     return read_streamed_store(spark, store)
 
 
 def stream_raw_points(spark: SparkSession, root: str) -> DataFrame:
     """Stream every tick to the store as a raw point; return what was stored."""
     work = fresh_dir(spark, "stream-raw")
-    q = start_raw_points(stream_ticks(_archive(spark, root)()), f"{work}/store", f"{work}/checkpoints")
+    q = start_raw_points(stream_ticks(_archive(spark, root)(), _cores(spark)), f"{work}/store", f"{work}/checkpoints")
     await_all(spark, [q])
     return read_streamed_store(spark, f"{work}/store", [RAW_TAG]).select(
         "start", "interval", "averageRate", "symbol"
@@ -212,7 +230,8 @@ def stream_raw_points(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_bars(spark: SparkSession, root: str, tag: str, width: int, delay: int) -> DataFrame:
     work = fresh_dir(spark, f"stream-{tag}")
-    q = start_bars(stream_ticks(_archive(spark, root)()), tag, width, delay, f"{work}/store", f"{work}/checkpoints")
+    q = start_bars(stream_ticks(_archive(spark, root)(), _cores(spark)), tag, width, delay,
+                   f"{work}/store", f"{work}/checkpoints")
     await_all(spark, [q])
     return read_streamed_store(spark, f"{work}/store", [tag])
 
@@ -230,7 +249,8 @@ def stream_bars_5min(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Per bar width and micro-batch, the ticks dropped behind the watermark."""
     work = fresh_dir(spark, "late-ticks")
-    return late_tick_report(spark, _archive(spark, root), f"{work}/store", f"{work}/checkpoints")
+    return late_tick_report(spark, _archive(spark, root), f"{work}/store", f"{work}/checkpoints",
+                            spread=_cores(spark))
 
 
 def decode_line_stream(spark: SparkSession, path: str, output: str, checkpoint: str,
