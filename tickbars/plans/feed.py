@@ -287,3 +287,11 @@ WHERE "end" <= (SELECT max("timestamp") FROM ({FEED_TICKS_SQL})) - INTERVAL '{in
 
 STREAM_BARS_1MIN_SQL = streamed_bars_sql(60, "1mn", 60)
 STREAM_BARS_5MIN_SQL = streamed_bars_sql(300, "5mn", 300)
+
+# What the live job leaves in the store when the feed is read as one micro-batch.
+TICK_STREAM_INGEST_SQL = f"""
+SELECT start, NULL::TIMESTAMP AS "end", symbol, averageRate, NULL::BIGINT AS count,
+       NULL::DOUBLE AS max, NULL::DOUBLE AS min, interval FROM ({RAW_POINTS_SQL})
+UNION ALL SELECT start, "end", symbol, averageRate, count, max, min, interval FROM ({STREAM_BARS_1MIN_SQL})
+UNION ALL SELECT start, "end", symbol, averageRate, count, max, min, interval FROM ({STREAM_BARS_5MIN_SQL})
+"""

@@ -208,3 +208,10 @@ FROM stored s FULL OUTER JOIN rebuilt r
 SYMBOL_OPTIONS_SQL = """
 SELECT DISTINCT symbol AS text, symbol AS value FROM coin_values WHERE symbol IS NOT NULL
 """
+
+PRICE_SERIES_ASSEMBLED_SQL = f"""
+SELECT name AS target,
+       list({{'ms': epoch_us(ts) // 1000, 'value': value}} ORDER BY epoch_us(ts) // 1000 NULLS FIRST, value NULLS FIRST)
+         AS datapoints
+FROM ({PRICE_PANEL_1MIN_SQL}) GROUP BY name
+"""

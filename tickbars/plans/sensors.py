@@ -260,3 +260,10 @@ SELECT {'host_name': host_name, 'sensor_type': sensor_type} AS text,
 FROM (SELECT DISTINCT host_name, sensor_type FROM sensor_value
       WHERE host_name IS NOT NULL AND sensor_type IS NOT NULL)
 """
+
+SENSOR_SERIES_ASSEMBLED_SQL = f"""
+SELECT name AS target,
+       list({{'ms': epoch_us(ts) // 1000, 'value': value}} ORDER BY epoch_us(ts) // 1000 NULLS FIRST, value NULLS FIRST)
+         AS datapoints
+FROM ({SENSOR_COMPARE_SQL}) GROUP BY name
+"""

@@ -143,3 +143,14 @@ GROUP BY ALL
 
 # The weekly rollup in portable SQL over a ``daily_sessions`` view.
 SESSION_ROLLUP_7D_SQL = SESSION_ROLLUP_29D_SQL.replace("29 days", "7 days").replace("'1m'", "'7d'")
+
+# The session store's rows (daily and 29-day rollup) in portable SQL.
+SESSION_BATCH_SQL = f"""
+SELECT symbol, interval, Date, NULL::TIMESTAMP AS start, NULL::TIMESTAMP AS "end", Open, High, Low, Close,
+       Volume, state, avg
+FROM ({DAILY_ENRICH_SQL})
+UNION ALL
+SELECT symbol, interval, Date, start, "end", NULL::DOUBLE AS Open, High, Low, NULL::DOUBLE AS Close,
+       NULL::BIGINT AS Volume, NULL::INTEGER AS state, avg
+FROM ({SESSION_ROLLUP_29D_SQL})
+"""
