@@ -64,6 +64,43 @@ def window_bars(
     )
 
 
+def multi_width_bars(
+    ticks: DataFrame,
+    widths: list[tuple[int, str]],
+    time_col: str = "timestamp",
+    price_col: str = "rateUsd",
+    key_col: str = "symbol",
+) -> DataFrame:
+    """Bars of several widths in one aggregation (batch only).
+
+    Each tick is tagged once per ``(width_seconds, tag)`` with its window
+    start, and a single grouped aggregate over ``(tag, key, start)`` builds
+    every width: one scan and one shuffle instead of one per width. Window
+    starts follow the same epoch alignment as :func:`window_bars`.
+    """
+    for seconds, _tag in widths:
+        width_string(seconds)
+    specs = F.array(*[
+        F.struct(F.lit(tag).alias("interval"), F.lit(int(seconds) * 1_000_000).alias("w")) for seconds, tag in widths
+    ])
+    ts_us = F.unix_micros(F.col(time_col))
+    tagged = ticks.where(F.col(time_col).isNotNull()).select(
+        F.col(key_col).alias("symbol"), F.col(price_col).alias("_p"), ts_us.alias("_us"), F.inline(specs)
+    )
+    starts = tagged.withColumn("_start", F.col("_us") - F.pmod(F.col("_us"), F.col("w")))
+    bars = starts.groupBy("interval", "symbol", "_start", "w").agg(
+        F.avg("_p").alias("averageRate"),
+        F.count(F.lit(1)).alias("count"),
+        F.max("_p").alias("max"),
+        F.min("_p").alias("min"),
+    )
+    return bars.select(
+        F.timestamp_micros(F.col("_start")).alias("start"),
+        F.timestamp_micros(F.col("_start") + F.col("w")).alias("end"),
+        "symbol", "averageRate", "count", "max", "min", "interval",
+    )
+
+
 def raw_points(ticks: DataFrame) -> DataFrame:
     """Each tick as a raw point of the store: ``start, interval="0", averageRate, symbol``."""
     return ticks.select(

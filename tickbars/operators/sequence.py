@@ -25,19 +25,26 @@ def with_previous(
     value_col: str,
     out_col: str,
     chunk: int = DEFAULT_CHUNK,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the row with the next lower ``order_col``.
 
     The order column must be integral and unique within a group. Rows with no
-    earlier row in their group get null.
+    earlier row in their group get null. ``summary_source`` may supply the
+    same group, order and value columns more cheaply than ``df`` (for
+    example before costly derived columns were added); the per-chunk summary
+    is then built from it.
     """
     group = list(group_cols)
     staged = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
+    source = staged if summary_source is None else summary_source.withColumn(
+        "_chunk", F.floor(F.col(order_col) / F.lit(chunk))
+    )
     in_chunk = Window.partitionBy(*group, "_chunk").orderBy(order_col)
     staged = staged.withColumn("_prev_in", F.lag(value_col).over(in_chunk)).withColumn(
         "_first", F.lag(order_col).over(in_chunk).isNull()
     )
-    lasts = staged.groupBy(*group, "_chunk").agg(F.max_by(value_col, order_col).alias("_last"))
+    lasts = source.groupBy(*group, "_chunk").agg(F.max_by(value_col, order_col).alias("_last"))
     by_chunk = Window.partitionBy(*group).orderBy("_chunk")
     carry = lasts.select(*group, "_chunk", F.lag("_last").over(by_chunk).alias("_carry"))
     joined = staged.join(carry, on=[*group, "_chunk"], how="left")

@@ -17,6 +17,7 @@ from tickbars.operators.bars import (
     FIVE_MINUTE_TAG,
     ONE_MINUTE_TAG,
     BAR_COLUMNS,
+    multi_width_bars,
     raw_points,
     raw_points_as_store_rows,
     window_bars,
@@ -83,7 +84,8 @@ def quality_daily(feed: DataFrame, chunk: int | None = None) -> DataFrame:
     # decoded rows by (topic partition, offset chunk).
     decoded = with_ticks(spread_for_cpu(feed.select(*MESSAGE_KEY, "value", "msg_ts")))
     decoded = with_previous(
-        decoded, ["topic_partition"], "msg_offset", "value", "prev_value", **kwargs
+        decoded, ["topic_partition"], "msg_offset", "value", "prev_value",
+        summary_source=feed.select(*MESSAGE_KEY, "value"), **kwargs
     )
     late = micros_between(F.col("msg_ts"), F.col("timestamp")) > LATE_AFTER_SECONDS * 1_000_000
 
@@ -148,7 +150,7 @@ def write_backfill(feed: DataFrame, store_path: str) -> None:
     points = read_store(spark, store_path, PRICE_STORE_SCHEMA, tags=["0"]).select(
         F.col("start").alias("timestamp"), F.col("averageRate").alias("rateUsd"), "symbol"
     )
-    bars_rows = window_bars(points, 60, ONE_MINUTE_TAG).unionByName(window_bars(points, 300, FIVE_MINUTE_TAG))
+    bars_rows = multi_width_bars(points, [(60, ONE_MINUTE_TAG), (300, FIVE_MINUTE_TAG)])
     write_partitioned(bars_rows.select(*BAR_COLUMNS), store_path, ("interval",))
 
 
