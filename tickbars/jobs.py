@@ -117,6 +117,11 @@ def price_store_backfill(spark: SparkSession, root: str, store_path: str | None
     return read_store(spark, store_path, PRICE_STORE_SCHEMA)
 
 
+def feed_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, ticks by arrival delay band, for sizing stream watermarks."""
+    return feed_plans.lateness_profile(_feed(spark, root))
+
+
 def feed_symbol_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Instruments seen in the feed with tick counts and time span."""
     return feed_plans.symbol_catalog(_feed(spark, root))

@@ -136,6 +136,37 @@ def backfill_rows(feed: DataFrame) -> DataFrame:
     return raw.unionByName(one).unionByName(five).select(*BAR_COLUMNS)
 
 
+# Arrival-delay bands of the lateness profile: (column, lower bound in seconds);
+# each band ends where the next begins.
+DELAY_BANDS = [("on_time", None), ("within_1min", 1.5), ("within_5min", 60), ("within_1h", 300), ("beyond_1h", 3600)]
+
+
+def lateness_profile(feed: DataFrame) -> DataFrame:
+    """Per symbol, ticks by arrival delay (broker time minus event time).
+
+    Bands: ``on_time`` (under 1.5 s, or ahead of the broker), then up to one
+    minute, five minutes, one hour, and beyond. A tick more than a bar
+    stream's lateness allowance behind is at risk of arriving after its bar
+    closed, so the bands size the one- and five-minute watermarks. Only
+    ticks with a symbol and a time count; ``max_delay_s`` is the largest
+    delay seen.
+    """
+    decoded = with_ticks(spread_for_cpu(feed.select("value", "msg_ts"))).where(
+        F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    delay = micros_between(F.col("msg_ts"), F.col("timestamp"))
+    aggs = [F.count(F.lit(1)).alias("ticks")]
+    for i, (name, low) in enumerate(DELAY_BANDS):
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (delay >= int(low * 1_000_000))
+        if i + 1 < len(DELAY_BANDS):
+            cond = cond & (delay < int(DELAY_BANDS[i + 1][1] * 1_000_000))
+        aggs.append(F.count_if(cond).alias(name))
+    aggs.append((F.max(delay) / 1_000_000).alias("max_delay_s"))
+    return decoded.groupBy("symbol").agg(*aggs)
+
+
 def write_backfill(feed: DataFrame, store_path: str) -> None:
     """Write the rebuilt price store, partitioned by ``interval``, replacing its partitions.
 
@@ -297,3 +328,16 @@ SELECT start, NULL::TIMESTAMP AS "end", symbol, averageRate, NULL::BIGINT AS cou
 UNION ALL SELECT start, "end", symbol, averageRate, count, max, min, interval FROM ({STREAM_BARS_1MIN_SQL})
 UNION ALL SELECT start, "end", symbol, averageRate, count, max, min, interval FROM ({STREAM_BARS_5MIN_SQL})
 """
+
+FEED_LATENESS_PROFILE_SQL = f"""
+SELECT symbol, count(*) AS ticks,
+       count(*) FILTER (WHERE d < 1500000) AS on_time,
+       count(*) FILTER (WHERE d >= 1500000 AND d < 60000000) AS within_1min,
+       count(*) FILTER (WHERE d >= 60000000 AND d < 300000000) AS within_5min,
+       count(*) FILTER (WHERE d >= 300000000 AND d < 3600000000) AS within_1h,
+       count(*) FILTER (WHERE d >= 3600000000) AS beyond_1h,
+       max(d) / 1000000 AS max_delay_s
+FROM (SELECT symbol, epoch_us(msg_ts) - epoch_us("timestamp") AS d FROM ({FEED_TICKS_SQL})
+      WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL)
+GROUP BY symbol
+"""
