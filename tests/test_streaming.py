@@ -134,3 +134,18 @@ def test_line_stream_decodes_every_line(spark, scratch_dir):
     assert len(rows) == 4
     assert [r["symbol"] for r in rows[:2]] == ["AAA", "BBB"]
     assert rows[1]["rateUsd"] == 2.0
+
+
+def test_ingest_on_rocksdb_state(spark, scratch_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, sj.ROCKSDB_STATE_STORE)
+    try:
+        src = os.path.join(scratch_dir, "feed")
+        _write_batches(spark, src, BATCHES)
+        store, ckpt = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ck")
+        sj.run_ingest(spark, lambda: archived_feed_stream(spark, _files(src), max_files_per_trigger=1), store, ckpt)
+    finally:
+        spark.conf.set(key, before)
+    one = {r["start"]: r["count"] for r in sj.read_streamed_store(spark, store, ["1mn"]).collect()}
+    assert one == {T0: 3, T0 + dt.timedelta(seconds=60): 2}

@@ -69,9 +69,10 @@ def _replay(args) -> int:
 
 
 def _ingest(args) -> int:
-    from tickbars.streaming.jobs import ingest_from_kafka
+    from tickbars.streaming.jobs import ROCKSDB_STATE_STORE, ingest_from_kafka
 
     spark = _session("ingest")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     ingest_from_kafka(spark, args.bootstrap_servers, args.topic, args.store, args.checkpoints)
     return 0
 

@@ -39,6 +39,10 @@ BAR_SPECS = ((ONE_MINUTE_TAG, 60, 60), (FIVE_MINUTE_TAG, 300, 300))
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# State store that keeps bar state off the JVM heap; suits many symbols.
+# Set it on the session before a query's first run (it is fixed per checkpoint).
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_ticks(records: DataFrame, spread: int | None = None) -> DataFrame:
     """Decoded ticks of a feed stream; nothing is filtered.
