@@ -13,6 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether ``DataFrame.checkpoint`` has a reliable folder to write to."""
+    return bool(spark.sparkContext.getCheckpointDir())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory; fails if the session names none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
