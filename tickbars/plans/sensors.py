@@ -16,27 +16,29 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.labels import series_label, trend_band
 from tickbars.operators.downsample import auto_buckets, scalar_bucket_count
+from tickbars.operators.selection import (
+    count_and_latest,
+    match_tags,
+    range_closed,
+    range_half_open,
+    sort_by_time,
+)
 from tickbars.operators.series import assemble_series, series_points
 
 
 def _tags(df: DataFrame, host: str | None = None, sensor_type: str | None = None,
           sensor_name: str | None = None) -> DataFrame:
-    cond = F.lit(True)
-    for col, val in (("host_name", host), ("sensor_type", sensor_type), ("sensor_name", sensor_name)):
-        if val is not None:
-            cond = cond & (F.col(col) == F.lit(val))
-    return df.where(cond)
+    return match_tags(df, {"host_name": host, "sensor_type": sensor_type, "sensor_name": sensor_name})
 
 
-def _half_open(df: DataFrame, start: dt.datetime, end: dt.datetime, ts: str = "ts") -> DataFrame:
-    return df.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+_half_open = range_half_open
 
 
 def sensor_series(readings: DataFrame, host: str, sensor_type: str,
                   start: dt.datetime, end: dt.datetime) -> DataFrame:
     """One host's readings of one type in the closed range ``[start, end]``, by time."""
-    rows = _tags(readings, host, sensor_type).where(F.col("ts").between(F.lit(start), F.lit(end)))
-    return series_points(rows, "ts", "sensor_value", "value").orderBy("ts")
+    rows = range_closed(_tags(readings, host, sensor_type), start, end)
+    return sort_by_time(series_points(rows, "ts", "sensor_value", "value"))
 
 
 def downsample(readings: DataFrame, measure: str, name: str, start: dt.datetime, end: dt.datetime,
@@ -99,12 +101,11 @@ def sensor_counts(readings: DataFrame, start: dt.datetime, end: dt.datetime) ->
 
     Shown by count, descending.
     """
-    rows = _half_open(readings, start, end)
-    counted = rows.groupBy("sensor_name", "sensor_type").agg(
-        F.count(F.lit(1)).alias("value"), F.max("ts").alias("ts")
-    )
+    counted = count_and_latest(_half_open(readings, start, end), ["sensor_name", "sensor_type"])
     return counted.select(
-        series_label(F.col("sensor_name"), F.col("sensor_type")).alias("name"), "value", "ts"
+        series_label(F.col("sensor_name"), F.col("sensor_type")).alias("name"),
+        F.col("n").alias("value"),
+        F.col("latest").alias("ts"),
     ).orderBy(F.col("value").desc())
 
 
