@@ -108,14 +108,16 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
 
 
 def run_ingest(spark: SparkSession, open_feed: Callable[[], DataFrame], store: str, checkpoints: str,
-               trigger: dict = AVAILABLE_NOW, spread: int | None = None) -> list[StreamingQuery]:
-    """Run raw points and both bar widths together into one store and wait for them.
+               trigger: dict = AVAILABLE_NOW, spread: int | None = None,
+               specs: Sequence[tuple[str, int, int]] = BAR_SPECS) -> list[StreamingQuery]:
+    """Run raw points and every bar width together into one store and wait for them.
 
-    ``open_feed`` returns a fresh feed stream; each query reads the feed on
-    its own, as separate streaming queries must.
+    ``specs`` lists ``(tag, width seconds, lateness allowance seconds)`` per
+    bar resolution. ``open_feed`` returns a fresh feed stream; each query
+    reads the feed on its own, as separate streaming queries must.
     """
     queries = [start_raw_points(stream_ticks(open_feed(), spread), store, checkpoints, trigger)]
-    for tag, width, delay in BAR_SPECS:
+    for tag, width, delay in specs:
         queries.append(
             start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
         )
