@@ -72,16 +72,21 @@ def test_late_ticks_follow_the_watermark(spark, scratch_dir):
     assert sj.read_streamed_store(spark, store, ["1mn"]).count() == 2
 
 
-def test_late_tick_report_counts_the_dropped_tick(spark, scratch_dir):
+def test_late_tick_report_finds_the_dropped_tick(spark, scratch_dir):
+    from tickbars.plans.feed import ticks_of
+
     src = os.path.join(scratch_dir, "feed")
     _write_batches(spark, src, BATCHES)
+    batch = ticks_of(spark.read.schema(schema_of("feed_records")).parquet(_files(src)))
     report = sj.late_tick_report(
-        spark, lambda: archived_feed_stream(spark, _files(src), max_files_per_trigger=1),
+        spark, lambda: archived_feed_stream(spark, _files(src), max_files_per_trigger=1), batch,
         os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ck"),
-    )
-    per_width = {r["interval"]: r["d"] for r in report.groupBy("interval").agg(F.sum("dropped").alias("d")).collect()}
-    assert per_width["1mn"] == 1
-    assert per_width["5mn"] == 0
+    ).collect()
+    assert len(report) == 1
+    row = report[0]
+    assert (row["interval"], row["symbol"], row["start"]) == ("1mn", "LATE", T0)
+    assert (row["ticks"], row["counted"], row["dropped"]) == (4, 3, 1)
+    assert row["watermark"] == T0 + dt.timedelta(seconds=120)
 
 
 def test_ingest_restart_adds_no_duplicates(spark, scratch_dir):

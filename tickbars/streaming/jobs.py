@@ -14,11 +14,12 @@ rows, and readers see only committed files.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.functions.decode import TICK_COLUMNS, with_ticks
 from tickbars.operators.bars import (
@@ -149,58 +150,56 @@ def ingest_from_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, s
     )
 
 
-class _DropRecorder(StreamingQueryListener):
-    """Keeps each bar query's per-batch watermark and watermark drops."""
+def final_watermark(query: StreamingQuery) -> dt.datetime:
+    """The event-time watermark a query reached in its last micro-batch (epoch if none)."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
 
-    def __init__(self, names: set[str]):
-        self.names = names
-        self.rows: list[tuple] = []
 
-    def onQueryStarted(self, event):
-        pass
+def late_tick_report(spark: SparkSession, open_feed: Callable[[], DataFrame], batch_ticks: DataFrame,
+                     store: str, checkpoints: str, trigger: dict = AVAILABLE_NOW, spread: int | None = None,
+                     specs: Sequence[tuple[str, int, int]] = BAR_SPECS) -> DataFrame:
+    """Run the bar streams, then report per bar width every closed bar that lost ticks.
 
-    def onQueryProgress(self, event):
-        p = event.progress
-        if p.name not in self.names:
-            return
-        dropped = sum(int(s.numRowsDroppedByWatermark) for s in p.stateOperators)
-        self.rows.append((p.name, int(p.batchId), p.eventTime.get("watermark"), int(p.numInputRows), dropped))
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
-
-
-def late_tick_report(spark: SparkSession, open_feed: Callable[[], DataFrame], store: str,
-                     checkpoints: str, trigger: dict = AVAILABLE_NOW, spread: int | None = None) -> DataFrame:
-    """Run the bar streams and report, per bar width and micro-batch, the ticks
-    Spark dropped for arriving behind the watermark.
-
-    Rows: ``interval, batch_id, watermark, input_rows, dropped``; the counts
-    come from each query's progress, so they are exactly what was dropped.
+    A bar is closed once the stream's watermark has passed its end. Its
+    ``ticks`` come from the same feed read as a batch (``batch_ticks``), its
+    ``counted`` ticks from the bar the stream emitted (0 if it emitted none
+    because every tick came after the bar closed); ``dropped`` is the
+    difference, the ticks that arrived behind the watermark. Rows:
+    ``interval, symbol, start, end, ticks, counted, dropped, watermark``.
     """
-    names = {f"bars_{tag}" for tag, _, _ in BAR_SPECS}
-    recorder = _DropRecorder(names)
-    spark.streams.addListener(recorder)
-    try:
-        queries = [
-            start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
-            for tag, width, delay in BAR_SPECS
-        ]
-        await_all(spark, queries)
-    finally:
-        spark.streams.removeListener(recorder)
-    schema = "query string, batch_id bigint, watermark string, input_rows bigint, dropped bigint"
-    report = spark.createDataFrame(recorder.rows, schema)
-    return report.select(
-        F.regexp_replace("query", "^bars_", "").alias("interval"),
-        "batch_id",
-        F.to_timestamp("watermark").alias("watermark"),
-        "input_rows",
-        "dropped",
-    )
+    queries = [
+        start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
+        for tag, width, delay in specs
+    ]
+    await_all(spark, queries)
+    parts = []
+    for (tag, width, _delay), query in zip(specs, queries):
+        mark = final_watermark(query)
+        streamed = read_streamed_store(spark, store, [tag]).select(
+            F.col("symbol").alias("s_symbol"), F.col("start").alias("s_start"), F.col("count").alias("counted")
+        )
+        batch = window_bars(batch_ticks, width, tag).select("symbol", "start", "end", F.col("count").alias("ticks"))
+        joined = batch.where(F.col("end") <= F.lit(mark)).join(
+            streamed,
+            batch["symbol"].eqNullSafe(streamed["s_symbol"]) & (batch["start"] == streamed["s_start"]),
+            "left",
+        )
+        counted = F.coalesce(F.col("counted"), F.lit(0)).cast("bigint")
+        parts.append(
+            joined.select(
+                F.lit(tag).alias("interval"), "symbol", "start", "end", "ticks",
+                counted.alias("counted"), (F.col("ticks") - counted).alias("dropped"),
+                F.lit(mark).alias("watermark"),
+            ).where(F.col("dropped") > 0)
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # --- entry points over a catalog of tables ---------------------------------------
@@ -253,9 +252,13 @@ def stream_bars_5min(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Per bar width and micro-batch, the ticks dropped behind the watermark."""
+    """Per bar width, the closed bars that lost ticks behind the watermark, and how many."""
+    from tickbars.plans.feed import ticks_of
+    from tickbars.sources.catalog import read_table
+
     work = fresh_dir(spark, "late-ticks")
-    return late_tick_report(spark, _archive(spark, root), f"{work}/store", f"{work}/checkpoints",
+    batch = ticks_of(read_table(spark, root, "feed_records"))
+    return late_tick_report(spark, _archive(spark, root), batch, f"{work}/store", f"{work}/checkpoints",
                             spread=_cores(spark))
 
 
