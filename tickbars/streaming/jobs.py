@@ -168,7 +168,9 @@ def late_tick_report(spark: SparkSession, open_feed: Callable[[], DataFrame], ba
     ``ticks`` come from the same feed read as a batch (``batch_ticks``), its
     ``counted`` ticks from the bar the stream emitted (0 if it emitted none
     because every tick came after the bar closed); ``dropped`` is the
-    difference, the ticks that arrived behind the watermark. Rows:
+    difference, the ticks that arrived behind the watermark. Spark tests
+    incoming ticks against the watermark of the previous micro-batch, so a
+    tick is dropped once its bar's end is at or behind that. Rows:
     ``interval, symbol, start, end, ticks, counted, dropped, watermark``.
     """
     queries = [
