@@ -24,6 +24,7 @@ from tickbars.plans import sensors as sensor_plans
 from tickbars.plans import sessions as session_plans
 from tickbars.plans import words as word_plans
 from tickbars.sources.catalog import read_table, table_path
+from tickbars.functions.timefns import utc_day
 from tickbars.operators.options import pair_options, scalar_options
 from tickbars.operators.series import combine_targets
 from tickbars.sources.feed import publish
@@ -268,7 +269,7 @@ def sensor_downsample_all(spark: SparkSession, root: str, output_path: str | Non
     """Peak series of every host and type, written partitioned by host and read back."""
     output_path = output_path or fresh_dir(spark, "sensor-peaks")
     peaks = sensor_plans.downsample_all(_sensors(spark, root), RANGE_FROM, RANGE_TO, INTERVAL_MS)
-    write_partitioned(peaks, output_path, ("host_name",))
+    write_partitioned(peaks, output_path, ("host_name",), cluster_by=[F.col("sensor_type")])
     back = spark.read.schema("sensor_type string, ts timestamp, value double, host_name string").parquet(output_path)
     return back.select("host_name", "sensor_type", "ts", "value")
 
@@ -322,7 +323,9 @@ def price_panel_range(
 def price_panels_all(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
     """One-minute Avg/Max/Min series of every symbol, written partitioned by symbol."""
     output_path = output_path or fresh_dir(spark, "price-panels")
-    write_partitioned(price_plans.panels_all(_store(spark, root)), output_path, ("symbol",))
+    write_partitioned(
+        price_plans.panels_all(_store(spark, root)), output_path, ("symbol",), cluster_by=[utc_day(F.col("ts"))]
+    )
     back = spark.read.schema("name string, value double, ts timestamp, symbol string").parquet(output_path)
     return back.select("symbol", "name", "value", "ts")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns of the price store, without a document id.
@@ -32,12 +32,20 @@ def write_partitioned(
     partition_cols: Iterable[str] = ("interval",),
     fmt: str = "parquet",
     replace: bool = True,
+    cluster_by: Iterable[Column] | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
     With ``replace`` the partitions present in ``df`` are overwritten and
-    others kept; without it rows are appended.
+    others kept; without it rows are appended. For a partition column with
+    many values, ``cluster_by`` first hash-partitions rows on the partition
+    columns plus these extra keys: each task then writes few folders (no
+    tasks-times-values explosion of small files), and the extra keys keep a
+    hot value spread over many tasks.
     """
+    partition_cols = list(partition_cols)
+    if cluster_by is not None:
+        df = df.repartition(*[F.col(c) for c in partition_cols], *cluster_by)
     writer = df.write.format(fmt).partitionBy(*partition_cols)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
