@@ -80,27 +80,27 @@ def test_nan_price_is_a_price_and_wins(spark):
     assert plans.quarantine(feed).collect()[0]["reason"] == "no_price"
 
 
-def _reference_ticks(spark, root):
+def _plain_decoded(spark, root):
     rows = read_table(spark, root, "feed_records").select("topic_partition", "msg_offset", "value", "msg_ts").collect()
     return [(r["topic_partition"], r["msg_offset"], r["value"], r["msg_ts"], *decode(r["value"])) for r in rows]
 
 
 @pytest.fixture(scope="module")
-def reference(spark, sf001):
-    return _reference_ticks(spark, sf001)
+def plain(spark, sf001):
+    return _plain_decoded(spark, sf001)
 
 
-def test_decode_matches_reference_decoder(spark, sf001, reference):
+def test_decode_matches_plain_decoder(spark, sf001, plain):
     got = rows_of(plans.decode_feed(read_table(spark, sf001, "feed_records")))
     want = Counter((tp, off, i, s, p if p is None or not math.isnan(p) else "NaN", ts)
-                   for tp, off, _v, _m, _d, i, s, p, ts in reference)
+                   for tp, off, _v, _m, _d, i, s, p, ts in plain)
     want = Counter({tuple(float(f"{x:.10g}") if isinstance(x, float) else x for x in k): n for k, n in want.items()})
     assert_same(got, want)
 
 
-def test_bars_match_reference(spark, sf001, reference):
+def test_bars_match_plain_decoding(spark, sf001, plain):
     groups = defaultdict(list)
-    for _tp, _off, _v, _m, _d, _i, sym, price, ts in reference:
+    for _tp, _off, _v, _m, _d, _i, sym, price, ts in plain:
         if ts is None:
             continue
         start = dt.datetime(1970, 1, 1) + dt.timedelta(minutes=(ts - dt.datetime(1970, 1, 1)) // dt.timedelta(minutes=5) * 5)
@@ -118,8 +118,8 @@ def test_bars_match_reference(spark, sf001, reference):
     assert_same(got, want)
 
 
-def test_quality_daily_matches_reference(spark, sf001, reference):
-    ordered = sorted(reference, key=lambda r: (r[0], r[1]))
+def test_quality_daily_matches_plain_decoding(spark, sf001, plain):
+    ordered = sorted(plain, key=lambda r: (r[0], r[1]))
     want = defaultdict(lambda: [0] * 6)
     prev = {}
     for tp, off, value, msg_ts, ok, _i, _s, price, ts in ordered:
@@ -147,9 +147,9 @@ def test_replay_round_trips(spark, sf001):
     assert published.where(F.col("key") != F.get_json_object("value", "$.data.symbol")).count() == 0
 
 
-def test_symbol_catalog_counts(spark, sf001, reference):
+def test_symbol_catalog_counts(spark, sf001, plain):
     want = defaultdict(lambda: [0, 0, None, None])
-    for _tp, _off, _v, _m, _ok, ident, sym, price, ts in reference:
+    for _tp, _off, _v, _m, _ok, ident, sym, price, ts in plain:
         if sym is None:
             continue
         c = want[(ident, sym)]
