@@ -161,3 +161,15 @@ def test_symbol_catalog_counts(spark, sf001, plain):
     got = {(r["id"], r["symbol"]): [r["ticks"], r["priced"], r["first_ts"], r["last_ts"]]
            for r in plans.symbol_catalog(read_table(spark, sf001, "feed_records")).collect()}
     assert got == dict(want)
+
+
+def test_split_writes_good_and_held_apart(spark, sf001, scratch_dir):
+    import os
+
+    feed = read_table(spark, sf001, "feed_records")
+    good_path, held_path = plans.write_split(feed, os.path.join(scratch_dir, "split"))
+    good = spark.read.schema(plans.GOOD_TICK_SCHEMA).parquet(good_path)
+    held = spark.read.schema(plans.QUARANTINE_SCHEMA).parquet(held_path)
+    assert_same(rows_of(held), rows_of(plans.quarantine(feed)))
+    assert_same(rows_of(good), rows_of(plans.usable_ticks(feed)))
+    assert good.count() + held.count() == feed.count()

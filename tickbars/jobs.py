@@ -58,9 +58,15 @@ def feed_decode(spark: SparkSession, root: str) -> DataFrame:
     return feed_plans.decode_feed(_feed(spark, root))
 
 
-def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Feed messages that give no usable tick, with the first reason."""
-    return feed_plans.quarantine(_feed(spark, root))
+def feed_quarantine(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Feed messages that give no usable tick, with the first reason.
+
+    Good ticks and quarantined messages are written apart in one pass; the
+    quarantined ones are returned as read back.
+    """
+    output_path = output_path or fresh_dir(spark, "feed-split")
+    _good, held = feed_plans.write_split(_feed(spark, root), output_path)
+    return spark.read.schema(feed_plans.QUARANTINE_SCHEMA).parquet(held)
 
 
 def feed_quality_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,14 @@ def quarantine(feed: DataFrame) -> DataFrame:
     Reasons, in order: ``undecodable``, ``no_symbol``, ``no_time``,
     ``no_price``. NaN counts as a price.
     """
+    return (
+        _with_reason(feed)
+        .where(F.col("reason").isNotNull())
+        .select(*MESSAGE_KEY, "reason", F.col("value").cast("string").alias("payload"))
+    )
+
+
+def _with_reason(feed: DataFrame) -> DataFrame:
     decoded = with_ticks(spread_for_cpu(feed.select(*MESSAGE_KEY, "value")))
     reason = (
         F.when(~F.col("decoded"), F.lit("undecodable"))
@@ -58,11 +66,29 @@ def quarantine(feed: DataFrame) -> DataFrame:
         .when(F.col("timestamp").isNull(), F.lit("no_time"))
         .when(F.col("rateUsd").isNull(), F.lit("no_price"))
     )
-    return (
-        decoded.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(*MESSAGE_KEY, "reason", F.col("value").cast("string").alias("payload"))
+    return decoded.withColumn("reason", reason)
+
+
+QUARANTINE_SCHEMA = "topic_partition int, msg_offset bigint, reason string, payload string"
+GOOD_TICK_SCHEMA = (
+    "topic_partition int, msg_offset bigint, id string, symbol string, rateUsd double, timestamp timestamp"
+)
+
+
+def write_split(feed: DataFrame, path: str) -> tuple[str, str]:
+    """Decode once and write good ticks and quarantined messages apart, in one pass.
+
+    Rows land under ``<path>/quarantined=false`` (usable ticks) and
+    ``<path>/quarantined=true`` (message key, first reason, payload text).
+    Returns the two folders.
+    """
+    staged = _with_reason(feed).select(
+        *MESSAGE_KEY, "id", "symbol", "rateUsd", "timestamp", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value").cast("string")).alias("payload"),
+        F.col("reason").isNotNull().alias("quarantined"),
     )
+    staged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    return f"{path}/quarantined=false", f"{path}/quarantined=true"
 
 
 def usable_ticks(feed: DataFrame) -> DataFrame:
