@@ -61,3 +61,19 @@ def test_streamed_store_law(spark):
     joined = streamed.join(batch, streamed["symbol"].eqNullSafe(batch["symbol"]) & (streamed["start"] == batch["start"]))
     assert joined.where(F.col("count") > F.col("batch_count")).count() == 0
     assert joined.count() == streamed.count()
+
+
+def test_compact_table_repoints_the_store(spark, scratch_dir):
+    store = read_table(spark, ODD, "coin_values")
+    old = os.path.join(scratch_dir, "store_v1")
+    store.write.partitionBy("interval").parquet(old)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in store.schema.fields)
+    spark.sql(f"CREATE TABLE price_store_odd ({columns}) USING parquet PARTITIONED BY (interval) LOCATION '{old}'")
+    try:
+        spark.sql("ALTER TABLE price_store_odd RECOVER PARTITIONS")
+        before = spark.table("price_store_odd").count()
+        after = prices.compact_table("price_store_odd", os.path.join(scratch_dir, "store_v2"), spark)
+        assert after.count() == prices.compact(store).count() < before
+        assert spark.read.parquet(old).count() == before
+    finally:
+        spark.sql("DROP TABLE IF EXISTS price_store_odd")

@@ -95,6 +95,26 @@ def compact(store: DataFrame) -> DataFrame:
     return kept.select(*STORE_COLUMNS)
 
 
+def compact_table(table: str, new_location: str, spark=None) -> DataFrame:
+    """Replace a catalog table of the price store by its compacted rows.
+
+    The compacted rows are written, partitioned by ``interval``, to
+    ``new_location``, and the table is then pointed there: readers of the
+    table see one copy of every row, and no file is deleted (the old folder
+    stays for its owner to retire). Returns the table as it now reads.
+    """
+    from pyspark.sql import SparkSession
+
+    from tickbars.sources.store import write_partitioned
+
+    spark = spark or SparkSession.getActiveSession()
+    write_partitioned(compact(spark.table(table)), new_location, ("interval",))
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def series_assembled(points: DataFrame) -> DataFrame:
     """Chart points gathered into one ``(ms, value)`` array per series name."""
     return assemble_series(points)
