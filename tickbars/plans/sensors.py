@@ -31,8 +31,6 @@ def _tags(df: DataFrame, host: str | None = None, sensor_type: str | None = None
     return match_tags(df, {"host_name": host, "sensor_type": sensor_type, "sensor_name": sensor_name})
 
 
-_half_open = range_half_open
-
 
 def sensor_series(readings: DataFrame, host: str, sensor_type: str,
                   start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -50,7 +48,7 @@ def downsample(readings: DataFrame, measure: str, name: str, start: dt.datetime,
     gives no rows and a non-positive interval is rejected.
     """
     n = scalar_bucket_count(start, end, interval_ms)
-    rows = _half_open(_tags(readings, host, sensor_type, sensor_name), start, end)
+    rows = range_half_open(_tags(readings, host, sensor_type, sensor_name), start, end)
     if n == 0:
         rows = rows.limit(0)
         n = 1
@@ -82,7 +80,7 @@ def sensor_compare(readings: DataFrame, host: str, sensor_type: str, start: dt.d
     n = scalar_bucket_count(start, end, interval_ms)
     spark = readings.sparkSession
     labels = spark.createDataFrame(list(probes), "sensor_name string, name string")
-    rows = _half_open(_tags(readings, host, sensor_type), start, end)
+    rows = range_half_open(_tags(readings, host, sensor_type), start, end)
     rows = rows.join(F.broadcast(labels), on="sensor_name")
     if n == 0:
         rows = rows.limit(0)
@@ -101,7 +99,7 @@ def sensor_counts(readings: DataFrame, start: dt.datetime, end: dt.datetime) ->
 
     Shown by count, descending.
     """
-    counted = count_and_latest(_half_open(readings, start, end), ["sensor_name", "sensor_type"])
+    counted = count_and_latest(range_half_open(readings, start, end), ["sensor_name", "sensor_type"])
     return counted.select(
         series_label(F.col("sensor_name"), F.col("sensor_type")).alias("name"),
         F.col("n").alias("value"),
@@ -122,7 +120,7 @@ def downsample_all(readings: DataFrame, start: dt.datetime, end: dt.datetime,
                    interval_ms: int) -> DataFrame:
     """Peak series of every host and sensor type for one range, each bucketed alone."""
     n = scalar_bucket_count(start, end, interval_ms)
-    rows = _half_open(readings, start, end).where(
+    rows = range_half_open(readings, start, end).where(
         F.col("host_name").isNotNull() & F.col("sensor_type").isNotNull()
     )
     if n == 0:
