@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,23 @@ def start_raw_points(ticks: DataFrame, store: str, checkpoints: str, trigger: di
                  f"{checkpoints}/{RAW_TAG}", trigger, name)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful queries with ``n`` state partitions (Spark reads the count at a
+    query's first start and keeps it in the checkpoint); the session setting is
+    restored afterwards. ``None`` keeps the session's own setting."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_bars(ticks: DataFrame, tag: str, width_seconds: int, delay_seconds: int, store: str,
                checkpoints: str, trigger: dict = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
     """Append closed bars of one width to the store."""
@@ -110,7 +128,8 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
 
 def run_ingest(spark: SparkSession, open_feed: Callable[[], DataFrame], store: str, checkpoints: str,
                trigger: dict = AVAILABLE_NOW, spread: int | None = None,
-               specs: Sequence[tuple[str, int, int]] = BAR_SPECS) -> list[StreamingQuery]:
+               specs: Sequence[tuple[str, int, int]] = BAR_SPECS,
+               partitions: int | None = None) -> list[StreamingQuery]:
     """Run raw points and every bar width together into one store and wait for them.
 
     ``specs`` lists ``(tag, width seconds, lateness allowance seconds)`` per
@@ -118,10 +137,11 @@ def run_ingest(spark: SparkSession, open_feed: Callable[[], DataFrame], store: s
     reads the feed on its own, as separate streaming queries must.
     """
     queries = [start_raw_points(stream_ticks(open_feed(), spread), store, checkpoints, trigger)]
-    for tag, width, delay in specs:
-        queries.append(
-            start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
-        )
+    with state_partitions(spark, partitions):
+        for tag, width, delay in specs:
+            queries.append(
+                start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
+            )
     await_all(spark, queries)
     return queries
 
@@ -161,7 +181,7 @@ def final_watermark(query: StreamingQuery) -> dt.datetime:
 
 def late_tick_report(spark: SparkSession, open_feed: Callable[[], DataFrame], batch_ticks: DataFrame,
                      store: str, checkpoints: str, trigger: dict = AVAILABLE_NOW, spread: int | None = None,
-                     specs: Sequence[tuple[str, int, int]] = BAR_SPECS) -> DataFrame:
+                     specs: Sequence[tuple[str, int, int]] = BAR_SPECS, partitions: int | None = None) -> DataFrame:
     """Run the bar streams, then report per bar width every closed bar that lost ticks.
 
     A bar is closed once the stream's watermark has passed its end. Its
@@ -173,10 +193,11 @@ def late_tick_report(spark: SparkSession, open_feed: Callable[[], DataFrame], ba
     tick is dropped once its bar's end is at or behind that. Rows:
     ``interval, symbol, start, end, ticks, counted, dropped, watermark``.
     """
-    queries = [
-        start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
-        for tag, width, delay in specs
-    ]
+    with state_partitions(spark, partitions):
+        queries = [
+            start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
+            for tag, width, delay in specs
+        ]
     await_all(spark, queries)
     parts = []
     for (tag, width, _delay), query in zip(specs, queries):
@@ -221,7 +242,7 @@ def tick_stream_ingest(spark: SparkSession, root: str, store: str | None = None,
     work = fresh_dir(spark, "tick-ingest")
     store = store or f"{work}/store"
     checkpoints = checkpoints or f"{work}/checkpoints"
-    run_ingest(spark, _archive(spark, root), store, checkpoints, spread=_cores(spark))
+    run_ingest(spark, _archive(spark, root), store, checkpoints, spread=_cores(spark), partitions=_cores(spark))
     return read_streamed_store(spark, store)
 
 
@@ -237,8 +258,9 @@ def stream_raw_points(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_bars(spark: SparkSession, root: str, tag: str, width: int, delay: int) -> DataFrame:
     work = fresh_dir(spark, f"stream-{tag}")
-    q = start_bars(stream_ticks(_archive(spark, root)(), _cores(spark)), tag, width, delay,
-                   f"{work}/store", f"{work}/checkpoints")
+    with state_partitions(spark, _cores(spark)):
+        q = start_bars(stream_ticks(_archive(spark, root)(), _cores(spark)), tag, width, delay,
+                       f"{work}/store", f"{work}/checkpoints")
     await_all(spark, [q])
     return read_streamed_store(spark, f"{work}/store", [tag])
 
@@ -261,7 +283,7 @@ def stream_late_ticks(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "late-ticks")
     batch = ticks_of(read_table(spark, root, "feed_records"))
     return late_tick_report(spark, _archive(spark, root), batch, f"{work}/store", f"{work}/checkpoints",
-                            spread=_cores(spark))
+                            spread=_cores(spark), partitions=_cores(spark))
 
 
 def decode_line_stream(spark: SparkSession, path: str, output: str, checkpoint: str,
