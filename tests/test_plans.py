@@ -51,3 +51,26 @@ def test_auto_buckets_rank_within_slices(spark, sf0001):
     plan = _plan(jobs.sensor_downsample(spark, sf0001))
     assert "windowspecdefinition(_slice" in plan, plan
     assert "hashpartitioning(_slice" in plan, plan
+
+
+def test_dashboard_range_join_keys_on_time_bins(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        from tickbars.plans import dashboard
+        from tickbars.sources.catalog import read_table
+
+        requests = read_table(spark, sf0001, "panel_requests")
+        targets = dashboard._running_targets(requests)
+        plan = _plan(dashboard._select_readings(targets, read_table(spark, sf0001, "sensor_value"), "sensor_value"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.split("\n") if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+    assert any("_bin" in line and "host_name" in line for line in joins), plan
+
+
+def test_feed_lookback_windows_by_chunk(spark, sf0001):
+    plan = _plan(jobs.feed_quality_daily(spark, sf0001))
+    windows = [line for line in plan.split("\n") if "Window [" in line and "lag(" in line]
+    assert windows and all("_chunk" in line for line in windows), plan
