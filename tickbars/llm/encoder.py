@@ -49,7 +49,7 @@ class UnevenSpacing(ValueError):
 class TextEncoder:
     """Encodes texts with one vocabulary, keeping the ids of ``recent`` pieces."""
 
-    def __init__(self, content: str, recent: int = 1 << 18) -> None:
+    def __init__(self, content: str, recent: int = 1 << 19) -> None:
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -70,6 +70,8 @@ class TextEncoder:
         """The ids of a space and the text that follows it up to the next space."""
         if not chunk or chunk[-1].isspace():
             raise UnevenSpacing
+        if chunk.isalpha():
+            return self.piece(" " + chunk)
         return b"".join(map(self.piece, PIECES.findall(" " + chunk)))
 
     def pieces(self, text: str) -> list[str]:
