@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,12 @@ COUNTED_AT_ONCE = 1 << 21
 # Only the order of shingles depends on the list of common ones, never the result,
 # so its length is a setting that bounds what every task holds.
 COMMON_SHINGLES = 1 << 19
+# Shingles in more documents than this are dealt over several tasks.
+FREQUENT = 1 << 16
+SALTS = 256
+# Prefixes keep this many bits less of each hash. Shingles that then look alike
+# only add pairs to compare.
+DROPPED_BITS = 20
 # The rest of two sets is compared by how many shingles fall into each of so many bins.
 BINS = 16
 
@@ -68,13 +74,16 @@ def common_shingles(docs: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.nd
     return rows["shingle"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
 
-def rarest_first(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A set in the order that all documents share: by count, then by hash."""
+def rarest_first(
+    shingles: np.ndarray, common: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A set in the order that all documents share, by count and then by hash; and the counts."""
     if len(common) == 0:
-        return shingles
+        return shingles, np.ones(len(shingles), np.int64)
     at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
     count = np.where(common[at] == shingles, counts[at], 1)
-    return shingles[np.lexsort((shingles, count))]
+    order = np.lexsort((shingles, count))
+    return shingles[order], count[order]
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -88,9 +97,11 @@ def enough_overlap(size: Column, other: Column, percent: int) -> Column:
 
 
 def profile(docs: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, prefix``: equal sets have equal keys."""
-    common, counts = common_shingles(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((common, counts))
+    """``doc_id, n_shingles, set_key, prefix, n_frequent``: equal sets have equal keys.
+
+    The last ``n_frequent`` shingles of the prefix are in very many documents.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def start():
         common, counts = shared.value
@@ -98,20 +109,21 @@ def profile(docs: DataFrame, percent: int) -> DataFrame:
         def describe(doc_id: int | None, text: str | None) -> list[tuple]:
             found = shingle_set(text)
             if len(found) == 0:
-                return [(doc_id, 0, None, None)]
-            prefix = rarest_first(found, common, counts)[: prefix_length(len(found), percent)]
+                return [(doc_id, 0, None, None, 0)]
+            length = prefix_length(len(found), percent)
+            prefix, seen = (x[:length] for x in rarest_first(found, common, counts))
             weights = np.arange(1, 2 * len(found), 2, dtype=np.int64)
             key = f"{len(found)}-{int((found * weights).sum())}-{int(np.bitwise_xor.reduce(found))}"
-            return [(doc_id, len(found), key, prefix)]
+            return [(doc_id, len(found), key, prefix >> DROPPED_BITS, int((seen > FREQUENT).sum()))]
 
         return describe
 
-    schema = "doc_id long, n_shingles long, set_key string, prefix array<long>"
+    schema = "doc_id long, n_shingles long, set_key string, prefix array<long>, n_frequent int"
     return map_rows(docs.select("doc_id", "text"), start, schema)
 
 
-def compare_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``a, b`` whose sets link, each pair compared once."""
+def linking(pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` of pairs whose sets, ``first`` and ``second``, link."""
 
     def start():
         def link(a: int, b: int, first: bytes, second: bytes) -> list[tuple]:
@@ -126,10 +138,34 @@ def compare_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
         return link
 
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
-    both = pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second")
-    return map_rows(both, start, "a long, b long")
+    return map_rows(pairs.select("a", "b", "first", "second"), start, "a long, b long")
+
+
+def shared_postings(profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """The prefix shingles that several documents have, with each list's leader.
+
+    One document stands for all with an equal set. The leader has the fewest
+    rarer shingles. Lists of very frequent shingles are dealt over several tasks,
+    each with a leader of its own.
+    """
+    chosen = profiles.join(
+        classes.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi"
+    )
+    postings = chosen.select(
+        "doc_id",
+        F.col("n_shingles").cast("int").alias("size"),
+        (F.size("prefix") - F.col("n_frequent")).alias("rare"),
+        F.posexplode("prefix").alias("position", "shingle"),
+    )
+    salt = F.when(F.col("position") >= F.col("rare"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)) + 1)
+    salted = postings.select("doc_id", "size", "position", "shingle", F.coalesce(salt, F.lit(0)).alias("salt"))
+    same = Window.partitionBy("shingle", "salt")
+    led = salted.select(
+        "*",
+        F.count("*").over(same).alias("n"),
+        F.first("doc_id").over(same.orderBy("position", "doc_id")).alias("leader"),
+    )
+    return led.where("n > 1 or salt > 0").drop("n", "salt")
 
 
 def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -> DataFrame:
@@ -141,41 +177,32 @@ def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -
     document, and a row without an id is in no component.
     """
     profiles = stored(profile(docs, percent), f"{name}-profiles")
-    classes = profiles.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    classes = stored(classes.where(F.col("first_id").isNotNull()), f"{name}-classes")
+    classes = profiles.where("set_key is not null and doc_id is not null")
+    classes = stored(classes.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), f"{name}-classes")
+    shared = stored(shared_postings(profiles, classes), f"{name}-postings")
 
-    # One document stands for all with an equal set.
-    chosen = profiles.join(
-        classes.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi"
-    ).dropDuplicates(["doc_id", "set_key"])
-    postings = chosen.select(
-        "doc_id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("position", "shingle")
-    )
-    leaders = postings.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min_by("doc_id", "position").alias("leader")
+    # Every document is first compared with the leader of most of its shingles.
+    others = F.when(F.col("leader") != F.col("doc_id"), F.col("leader"))
+    led = shared.groupBy("doc_id").agg(
+        F.mode(others, True).alias("leader"), F.bool_or(F.col("leader") == F.col("doc_id")).alias("leads")
     )
-    shared = stored(postings.join(leaders.where(F.col("n") > 1), "shingle").drop("n"), f"{name}-postings")
-
-    involved = shared.select("doc_id").distinct()
-    sets = stored(
-        map_rows(
-            docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-            lambda: lambda doc_id, text: [(doc_id, shingle_set(text).tobytes())],
-            "doc_id long, shingles binary",
-        ),
-        f"{name}-sets",
+    sets = map_rows(
+        docs.select("doc_id", "text").join(led, "doc_id").select("doc_id", "leader", "leads", "text"),
+        lambda: lambda doc_id, leader, leads, text: [(doc_id, leader, leads, shingle_set(text).tobytes())],
+        "doc_id long, leader long, leads boolean, shingles binary",
     )
-
-    # Every document is first compared with the leader of most of its shingles.
-    votes = shared.where("doc_id <> leader").groupBy("doc_id", "leader").count()
-    first_pairs = votes.groupBy("doc_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    first_pairs = first_pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-    first_links = stored(compare_sets(first_pairs.distinct(), sets, percent), f"{name}-first-links")
-    groups = connected_components(first_links, f"{name}-groups")
-
-    other_pairs = stored(pairs_between_groups(shared, groups, percent), f"{name}-pairs")
-    links = first_links.unionByName(compare_sets(other_pairs, sets, percent))
-    groups = connected_components(stored(links, f"{name}-links"), f"{name}-components")
+    sets = stored(sets, f"{name}-sets")
+    leaders = sets.where("leads").select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
+    led = sets.select(F.col("leader").alias("a"), F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
+    groups = connected_components(linking(led.join(leaders, "a"), percent), f"{name}-groups")
+
+    pairs = stored(pairs_between_groups(shared, groups, percent, name), f"{name}-pairs")
+    if not pairs.isEmpty():
+        first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
+        second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
+        links = linking(pairs.join(first, "a").join(second, "b"), percent)
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(links.unionByName(known), f"{name}-components")
 
     of_class = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
@@ -185,7 +212,7 @@ def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -
     return found.select("doc_id", "n_shingles", own.alias("component_id"))
 
 
-def pairs_between_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(shared: DataFrame, groups: DataFrame, percent: int, name: str) -> DataFrame:
     """Pairs ``a, b`` of different groups that share a prefix shingle and pass the filters.
 
     In every list of documents with a shingle, those outside the list's first
@@ -196,7 +223,7 @@ def pairs_between_groups(shared: DataFrame, groups: DataFrame, percent: int) ->
     )
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("last"))
     mixed = mixed.where("main <> last").drop("last")
-    listed = stored(grouped.join(mixed, "shingle"), "mixed-postings")
+    listed = stored(grouped.join(mixed, "shingle"), f"{name}-mixed")
     outside = listed.where(F.col("group") != F.col("main")).select(
         "shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "position", "group"))
     )
@@ -207,6 +234,6 @@ def pairs_between_groups(shared: DataFrame, groups: DataFrame, percent: int) ->
         (F.col("group") != F.col("group_b"))
         & once
         & (100 * smaller >= percent * larger)
-        & (left >= enough_overlap(F.col("size"), F.col("size_b"), percent))
+        & (left >= F.ceil((F.col("size") + F.col("size_b")) * percent / (100 + percent)))
     )
     return met.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
