@@ -84,10 +84,10 @@ class TextEncoder:
         return found
 
     def ids_of_piece(self, piece: str) -> bytes:
-        """The ids of one result of :meth:`pieces`."""
+        """The ids of one result of :meth:`pieces`, which are not kept."""
         if piece in self._added:
             return array("I", [self._tokenizer.token_to_id(piece)]).tobytes()
-        return self.piece(piece)
+        return self._encode_piece(piece)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; a null text has none."""

@@ -81,12 +81,13 @@ def count_pieces(words: DataFrame, tokenizer: str) -> dict[bytes, int]:
     out = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer).encode
+        encoder = text_encoder(tokenizer)
         found: Counter[int] = Counter()
         for batch in batches:
             for word, count in zip(*(c.to_pylist() for c in batch.columns)):
-                for piece in memoryview(encode(" " + word.decode())).cast("I"):
-                    found[piece] += count
+                for part in encoder.pieces(" " + word.decode()):
+                    for piece in memoryview(encoder.ids_of_piece(part)).cast("I"):
+                        found[piece] += count
         yield from to_batches(list(found.items()), out)
 
     parts = words.where("count > 0").select("word", "count").mapInArrow(run, schema)
