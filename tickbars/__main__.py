@@ -73,7 +73,8 @@ def _ingest(args) -> int:
 
     spark = _session("ingest")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-    ingest_from_kafka(spark, args.bootstrap_servers, args.topic, args.store, args.checkpoints)
+    ingest_from_kafka(spark, args.bootstrap_servers, args.topic, args.store, args.checkpoints,
+                      max_offsets=args.max_offsets)
     return 0
 
 
@@ -110,6 +111,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--topic", required=True)
     p.add_argument("--store", required=True)
     p.add_argument("--checkpoints", required=True)
+    p.add_argument("--max-offsets", type=int, default=1_000_000, help="messages per micro-batch at most")
     p.set_defaults(run=_ingest)
 
     args = parser.parse_args(argv)

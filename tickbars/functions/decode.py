@@ -48,24 +48,24 @@ def parse_price(rate: Column) -> Column:
 
 
 def _is_decoded(text: Column, env: Column) -> Column:
-    """True when the payload is a JSON object.
+    """True when the payload is one whole JSON object and nothing else.
 
-    ``from_json`` marks a record as unparsed both for broken text and for a
-    field of the wrong type, so in the rare case where nothing was recovered
-    the object test is repeated with ``json_object_keys``; ``when`` keeps that
-    second parse off the common path.
+    ``from_json`` keeps the fields it read before an error and ignores text
+    after the object. As the only element of an array, the payload must parse
+    to its end. ``from_json`` also marks a field of the wrong type, so only
+    marked payloads are tested for being an object.
     """
-    recovered = env["data"].isNotNull() | env["timestamp"].isNotNull() | env[_BAD].isNull()
-    return (
-        F.when(env.isNull(), F.lit(False))
-        .when(recovered, F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_object = env[_BAD].isNull() | F.json_object_keys(text).isNotNull()
+    return F.coalesce(alone & is_object, F.lit(False))
 
 
-def with_ticks(records: DataFrame, value_col: str = "value") -> DataFrame:
+def with_ticks(records: DataFrame, value_col: str = "value", event_ms: str | None = None) -> DataFrame:
     """Add ``decoded, id, symbol, rateUsd, timestamp`` decoded from a payload column.
 
+    ``event_ms`` names a further column for the event time in milliseconds,
+    which ``timestamp`` cuts to whole seconds.
+
     Every input row stays; a payload that does not decode gets ``decoded``
     false and null tick fields.
     """
@@ -83,6 +83,7 @@ def with_ticks(records: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(ok, env["data"]["symbol"]).alias("symbol"),
         F.when(ok, parse_price(env["data"]["rateUsd"])).alias("rateUsd"),
         F.when(ok, event_time(env["timestamp"])).alias("timestamp"),
+        *([F.when(ok, env["timestamp"]).alias(event_ms)] if event_ms else []),
     ).drop("_env")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 # Largest epoch-millisecond magnitude that still fits a microsecond timestamp.
-_MAX_EPOCH_MS = 9_000_000_000_000_000
+_MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
 def event_time(epoch_ms: Column) -> Column:

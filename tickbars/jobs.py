@@ -28,7 +28,7 @@ from tickbars.functions.timefns import utc_day
 from tickbars.operators.options import pair_options, scalar_options
 from tickbars.operators.series import combine_targets
 from tickbars.sources.feed import publish
-from tickbars.sources.store import PRICE_STORE_SCHEMA, read_store, write_partitioned
+from tickbars.sources.store import PRICE_STORE_SCHEMA, new_version, read_store, write_partitioned
 from tickbars.sources.workdir import fresh_dir
 
 UTC = dt.timezone.utc
@@ -65,8 +65,10 @@ def feed_quarantine(spark: SparkSession, root: str, output_path: str | None = No
     quarantined ones are returned as read back.
     """
     output_path = output_path or fresh_dir(spark, "feed-split")
-    _good, held = feed_plans.write_split(_feed(spark, root), output_path)
-    return spark.read.schema(feed_plans.QUARANTINE_SCHEMA).parquet(held)
+    feed_plans.write_split(_feed(spark, root), output_path)
+    # The parent folder exists even if no message is held back.
+    split = spark.read.schema(f"{feed_plans.QUARANTINE_SCHEMA}, quarantined boolean").parquet(output_path)
+    return split.where("quarantined").drop("quarantined")
 
 
 def feed_quality_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +119,7 @@ def tick_replay_publish(
 def price_store_backfill(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Rebuild the price store from the archived feed, partitioned by interval.
 
-    Rerunning replaces the partitions instead of appending to them.
+    Rerunning writes a new version, which readers then take.
     """
     store_path = store_path or fresh_dir(spark, "price-store")
     feed_plans.write_backfill(_feed(spark, root), store_path)
@@ -273,10 +275,12 @@ def sensor_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_downsample_all(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
     """Peak series of every host and type, written partitioned by host and read back."""
-    output_path = output_path or fresh_dir(spark, "sensor-peaks")
+    output_path = new_version(output_path or fresh_dir(spark, "sensor-peaks"))
     peaks = sensor_plans.downsample_all(_sensors(spark, root), RANGE_FROM, RANGE_TO, INTERVAL_MS)
-    write_partitioned(peaks, output_path, ("host_name",), cluster_by=[F.col("sensor_type")])
-    back = spark.read.schema("sensor_type string, ts timestamp, value double, host_name string").parquet(output_path)
+    # An empty name can't be told from a null one in a folder's name, so the column stays in the files.
+    peaks = peaks.withColumn("host", F.col("host_name"))
+    write_partitioned(peaks, output_path, ("host",), replace=False, cluster_by=[F.col("sensor_type")])
+    back = spark.read.schema("host_name string, sensor_type string, ts timestamp, value double").parquet(output_path)
     return back.select("host_name", "sensor_type", "ts", "value")
 
 
@@ -328,11 +332,10 @@ def price_panel_range(
 
 def price_panels_all(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
     """One-minute Avg/Max/Min series of every symbol, written partitioned by symbol."""
-    output_path = output_path or fresh_dir(spark, "price-panels")
-    write_partitioned(
-        price_plans.panels_all(_store(spark, root)), output_path, ("symbol",), cluster_by=[utc_day(F.col("ts"))]
-    )
-    back = spark.read.schema("name string, value double, ts timestamp, symbol string").parquet(output_path)
+    output_path = new_version(output_path or fresh_dir(spark, "price-panels"))
+    panels = price_plans.panels_all(_store(spark, root)).withColumn("of", F.col("symbol"))
+    write_partitioned(panels, output_path, ("of",), replace=False, cluster_by=[utc_day(F.col("ts"))])
+    back = spark.read.schema("symbol string, name string, value double, ts timestamp").parquet(output_path)
     return back.select("symbol", "name", "value", "ts")
 
 
@@ -349,7 +352,8 @@ def price_store_compact(spark: SparkSession, root: str, output_path: str | None
 
 def price_series_assembled(spark: SparkSession, root: str, symbol: str = SYMBOL) -> DataFrame:
     """One symbol's one-minute chart points as (ms, value) arrays per series."""
-    return price_plans.series_assembled(price_plans.panel_1min(_store(spark, root), symbol))
+    points = price_plans.panels_all(_store(spark, root).where(F.col("symbol") == symbol))
+    return price_plans.series_assembled(points.drop("symbol"))
 
 
 def price_threshold_band(spark: SparkSession, root: str, symbol: str = SYMBOL) -> DataFrame:

@@ -148,20 +148,6 @@ def bars_5min(feed: DataFrame) -> DataFrame:
     return bars(feed, 300, FIVE_MINUTE_TAG)
 
 
-def backfill_rows(feed: DataFrame) -> DataFrame:
-    """The price store rebuilt from an archived feed: raw points plus 1- and 5-minute bars.
-
-    The ticks are decoded once and feed all three branches; Spark reuses the
-    scan where it can, and the two bar branches each aggregate before their
-    shuffle.
-    """
-    ticks = ticks_of(feed)
-    raw = raw_points_as_store_rows(ticks)
-    one = window_bars(ticks, 60, ONE_MINUTE_TAG)
-    five = window_bars(ticks, 300, FIVE_MINUTE_TAG)
-    return raw.unionByName(one).unionByName(five).select(*BAR_COLUMNS)
-
-
 # Arrival-delay bands of the lateness profile: (column, lower bound in seconds);
 # each band ends where the next begins.
 DELAY_BANDS = [("on_time", None), ("within_1min", 1.5), ("within_5min", 60), ("within_1h", 300), ("beyond_1h", 3600)]
@@ -177,10 +163,10 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
     ticks with a symbol and a time count; ``max_delay_s`` is the largest
     delay seen.
     """
-    decoded = with_ticks(spread_for_cpu(feed.select("value", "msg_ts"))).where(
+    decoded = with_ticks(spread_for_cpu(feed.select("value", "msg_ts")), event_ms="event_ms").where(
         F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()
     )
-    delay = micros_between(F.col("msg_ts"), F.col("timestamp"))
+    delay = F.unix_micros("msg_ts") - 1000 * F.col("event_ms")
     aggs = [F.count(F.lit(1)).alias("ticks")]
     for i, (name, low) in enumerate(DELAY_BANDS):
         cond = F.lit(True)
@@ -194,21 +180,22 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
 
 
 def write_backfill(feed: DataFrame, store_path: str) -> None:
-    """Write the rebuilt price store, partitioned by ``interval``, replacing its partitions.
+    """Write the rebuilt price store, partitioned by ``interval``, as a new version of it.
 
     The feed is decoded once: raw points are written first, and both bar
     widths aggregate the compact raw-point partition read back from storage,
     which also cuts the lineage back to the JSON payloads.
     """
-    from tickbars.sources.store import PRICE_STORE_SCHEMA, read_store, write_partitioned
+    from tickbars.sources.store import PRICE_STORE_SCHEMA, new_version, read_store, write_partitioned
 
     spark = feed.sparkSession
-    write_partitioned(raw_points_as_store_rows(ticks_of(feed)), store_path, ("interval",))
+    store_path = new_version(store_path)
+    write_partitioned(raw_points_as_store_rows(ticks_of(feed)), store_path, ("interval",), replace=False, complete=False)
     points = read_store(spark, store_path, PRICE_STORE_SCHEMA, tags=["0"]).select(
         F.col("start").alias("timestamp"), F.col("averageRate").alias("rateUsd"), "symbol"
     )
     bars_rows = multi_width_bars(points, [(60, ONE_MINUTE_TAG), (300, FIVE_MINUTE_TAG)])
-    write_partitioned(bars_rows.select(*BAR_COLUMNS), store_path, ("interval",))
+    write_partitioned(bars_rows.select(*BAR_COLUMNS), store_path, ("interval",), replace=False)
 
 
 def replay_envelopes(feed: DataFrame) -> DataFrame:
@@ -267,13 +254,15 @@ WITH raw AS (
           AND json_type(j, '$.data.rateUsd') IN ('VARCHAR', 'DOUBLE', 'UBIGINT', 'BIGINT')
          THEN json_extract_string(j, '$.data.rateUsd') END AS rate_text,
     CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
-         THEN make_timestamp(CAST(json_extract(j, '$.timestamp') AS BIGINT) // 1000 * 1000000) END AS "timestamp"
+         THEN make_timestamp(CAST(json_extract(j, '$.timestamp') AS BIGINT) // 1000 * 1000000) END AS "timestamp",
+    CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+         THEN CAST(json_extract(j, '$.timestamp') AS BIGINT) END AS event_ms
   FROM doc
 )
 SELECT topic_partition, msg_offset, msg_ts, value, decoded, id, symbol,
        CASE WHEN regexp_matches(rate_text, '^\s*(NaN|[+-]?(Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?))\s*$')
             THEN TRY_CAST(trim(rate_text) AS DOUBLE) END AS rateUsd,
-       "timestamp"
+       "timestamp", event_ms
 FROM fields
 """
 
@@ -363,7 +352,7 @@ SELECT symbol, count(*) AS ticks,
        count(*) FILTER (WHERE d >= 300000000 AND d < 3600000000) AS within_1h,
        count(*) FILTER (WHERE d >= 3600000000) AS beyond_1h,
        max(d) / 1000000 AS max_delay_s
-FROM (SELECT symbol, epoch_us(msg_ts) - epoch_us("timestamp") AS d FROM ({FEED_TICKS_SQL})
+FROM (SELECT symbol, epoch_us(msg_ts) - 1000 * event_ms AS d FROM ({FEED_TICKS_SQL})
       WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL)
 GROUP BY symbol
 """

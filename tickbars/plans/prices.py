@@ -25,8 +25,16 @@ BAR_MEASURES = [("Avg", "averageRate"), ("Max", "max"), ("Min", "min")]
 
 
 def store_scan(store: DataFrame, tags: Iterable[str]) -> DataFrame:
-    """Store rows whose ``interval`` is one of ``tags``, all columns unchanged."""
-    return store.where(F.col("interval").isin(list(tags))).select(*STORE_COLUMNS)
+    """Store rows whose ``interval`` is one of ``tags``, all columns unchanged.
+
+    Stores written by the backfill and the live job have no ``_id``.
+    """
+    return store.where(F.col("interval").isin(list(tags))).select(*store_columns(store))
+
+
+def store_columns(store: DataFrame) -> list[str]:
+    """The columns of the price store that this one has."""
+    return [c for c in STORE_COLUMNS if c in store.columns]
 
 
 def _of(store: DataFrame, tag: str, symbol: str) -> DataFrame:
@@ -90,9 +98,11 @@ def compact(store: DataFrame) -> DataFrame:
     Grouping treats nulls as equal and NaN as equal to NaN. Copies of one
     row are few, so this is an ordinary partial-then-final aggregate.
     """
-    others = [c for c in STORE_COLUMNS if c != "_id"]
-    kept = store.groupBy(*others).agg(F.min("_id").alias("_id"))
-    return kept.select(*STORE_COLUMNS)
+    columns = store_columns(store)
+    if "_id" not in columns:
+        return store.select(*columns).distinct()
+    kept = store.groupBy(*[c for c in columns if c != "_id"]).agg(F.min("_id").alias("_id"))
+    return kept.select(*columns)
 
 
 def compact_table(table: str, new_location: str, spark=None) -> DataFrame:

@@ -79,13 +79,16 @@ def sensor_compare(readings: DataFrame, host: str, sensor_type: str, start: dt.d
     """
     n = scalar_bucket_count(start, end, interval_ms)
     spark = readings.sparkSession
-    labels = spark.createDataFrame(list(probes), "sensor_name string, name string")
+    pairs = [(place, *pair) for place, pair in enumerate(probes)]
+    labels = spark.createDataFrame(pairs, "pair int, sensor_name string, name string")
     rows = range_half_open(_tags(readings, host, sensor_type), start, end)
     rows = rows.join(F.broadcast(labels), on="sensor_name")
     if n == 0:
         rows = rows.limit(0)
         n = 1
-    peaks = auto_buckets(rows.select("name", "ts", F.col("sensor_value").alias("value")), n, keys=["name"])
+    # Pairs may share a label, so each is bucketed under its place in the list.
+    rows = rows.select("pair", "name", "ts", F.col("sensor_value").alias("value"))
+    peaks = auto_buckets(rows, n, keys=["pair", "name"])
     return peaks.select("name", "value", "ts")
 
 
@@ -130,7 +133,6 @@ def downsample_all(readings: DataFrame, start: dt.datetime, end: dt.datetime,
         rows.select("host_name", "sensor_type", "ts", F.col("sensor_value").alias("value")),
         n,
         keys=["host_name", "sensor_type"],
-        materialize=True,
     )
     return peaks.select("host_name", "sensor_type", "ts", "value")
 

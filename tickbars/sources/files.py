@@ -8,6 +8,8 @@ file holds only blanks in a column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Columns of one session export file.
 SESSION_CSV_SCHEMA = "Date string, Open double, High double, Low double, Close double, Volume bigint"
@@ -32,16 +34,20 @@ def read_csv(
 def read_session_exports(spark: SparkSession, path: str, symbol_from_file: bool = True) -> DataFrame:
     """Session CSV files; each file's base name becomes its ``symbol``.
 
-    Rows are read with :data:`SESSION_CSV_SCHEMA` and ``Date`` stays text,
-    parsed later by the session job.
+    The columns of :data:`SESSION_CSV_SCHEMA` are found by their names in the
+    header, in any order and among others; a missing one is an error, and so
+    are files of one folder with different headers. ``Date`` stays text, parsed
+    later by the session job.
     """
-    from pyspark.sql import functions as F
-
-    df = read_csv(spark, path, SESSION_CSV_SCHEMA)
+    df = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    fields = StructType.fromDDL(SESSION_CSV_SCHEMA)
+    missing = [f.name for f in fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"session export {path} has no column {', '.join(missing)}")
+    columns = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields]
     if symbol_from_file:
-        name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.csv)?$", 1)
-        df = df.select(name.alias("symbol"), *[F.col(c) for c in df.columns])
-    return df
+        columns.insert(0, F.regexp_extract("_metadata.file_name", r"^(.*?)(\.csv)?$", 1).alias("symbol"))
+    return df.select(*columns)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

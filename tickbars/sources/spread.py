@@ -2,8 +2,8 @@
 
 A Parquet file with a single row group scans in one task. Decoding JSON is
 CPU bound, so such an input is spread round-robin over the cluster's cores
-before the heavy expressions run. Inputs that already have at least as many
-splits as cores, as any large table does, are left alone and pay no shuffle.
+before the heavy expressions run, if the session sets :data:`SPREAD_PARTITIONS`.
+Large tables have many splits and need no such shuffle, so it is off by default.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# The session setting that names the number of partitions to spread feeds over.
+SPREAD_PARTITIONS = "tickbars.spread.partitions"
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Repartition round-robin only when the scan is narrower than the cluster."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    """Repartition round-robin to the number of partitions that the session sets."""
+    partitions = int(df.sparkSession.conf.get(SPREAD_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions and not df.isStreaming else df

@@ -8,7 +8,9 @@ a job leaves the store as one run does instead of appending copies.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ def write_partitioned(
     partition_cols: Iterable[str] = ("interval",),
     fmt: str = "parquet",
     replace: bool = True,
+    complete: bool = True,
     cluster_by: Iterable[Column] | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
@@ -41,12 +44,15 @@ def write_partitioned(
     many values, ``cluster_by`` first hash-partitions rows on the partition
     columns plus these extra keys: each task then writes few folders (no
     tasks-times-values explosion of small files), and the extra keys keep a
-    hot value spread over many tasks.
+    hot value spread over many tasks. A write that others will follow is not
+    ``complete`` and leaves no success mark.
     """
     partition_cols = list(partition_cols)
     if cluster_by is not None:
         df = df.repartition(*[F.col(c) for c in partition_cols], *cluster_by)
     writer = df.write.format(fmt).partitionBy(*partition_cols)
+    if not complete:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -54,15 +60,41 @@ def write_partitioned(
     writer.save(path)
 
 
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern finds in any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def new_version(path: str) -> str:
+    """A folder for one complete write of a store.
+
+    A rerun writes a version of its own and readers take the last complete one,
+    so nothing of an earlier result shows through and no file is deleted.
+    """
+    return f"{path.rstrip('/')}/version={time.time_ns()}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the last complete version, or the path itself if it has none."""
+    done = _matches(spark, f"{path.rstrip('/')}/version=*/_SUCCESS")
+    return max(done).rpartition("/")[0] if done else path
+
+
 def read_store(
     spark: SparkSession, path: str, schema: str, tags: Iterable[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Read a store with its fixed schema, optionally only some ``interval`` tags.
 
     The tag filter is on the partition column, so unread partitions are
-    never listed or opened.
+    never listed or opened. Of a versioned store the last complete version is
+    read, and of streamed folders only what their commit logs list.
     """
-    df = spark.read.format(fmt).schema(schema).load(path)
+    path = latest_version(spark, path)
+    streamed = [p.rpartition("/")[0] for p in _matches(spark, f"{path}/interval=*/_spark_metadata")]
+    reader = spark.read.format(fmt).schema(schema)
+    df = reduce(DataFrame.unionByName, map(reader.load, streamed)) if streamed else reader.load(path)
     if tags is not None:
         df = df.where(F.col("interval").isin(list(tags)))
     columns = [f.split()[0] for f in schema.split(", ")]

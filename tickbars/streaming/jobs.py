@@ -157,15 +157,20 @@ def read_streamed_store(spark: SparkSession, store: str, tags: Sequence[str] = (
 
 
 def ingest_from_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, store: str,
-                      checkpoints: str, trigger: dict | None = None) -> list[StreamingQuery]:
+                      checkpoints: str, trigger: dict | None = None,
+                      max_offsets: int | None = None) -> list[StreamingQuery]:
     """The live job: subscribe to the feed topic and keep the store up to date.
 
+    ``max_offsets`` limits the messages of a micro-batch, so that a first run
+    works off the topic's backlog in steps.
+
     Without a trigger the queries run until stopped or until one fails.
     """
     trig = trigger or {"processingTime": "10 seconds"}
     cores = spark.sparkContext.defaultParallelism
     return run_ingest(
-        spark, lambda: kafka_feed_stream(spark, bootstrap_servers, topic, min_partitions=cores),
+        spark, lambda: kafka_feed_stream(spark, bootstrap_servers, topic, max_offsets_per_trigger=max_offsets,
+                                         min_partitions=cores),
         store, checkpoints, trig,
     )
 
