@@ -29,7 +29,7 @@ def encode_by_word(docs: DataFrame, tokenizer: str, name: str = "bpe") -> tuple[
         return lambda text: pieces(text) if text else []
 
     def encode():
-        ids = text_encoder(tokenizer).ids_of_piece
+        ids = text_encoder(tokenizer).ids_of_chunk
         return lambda word: [(word, ids(word.decode()))]
 
     blocks = number_words(docs.select("doc_id", "text", F.lit(False).alias("marked")), cut, name)

@@ -1,9 +1,9 @@
 """Token ids of whole texts for byte-level BPE vocabulary files.
 
 Such a tokenizer first cuts a text into short pieces by a fixed pattern and
-then merges the bytes of each piece on its own. Most pieces of a corpus are
-repeated, so the encoder keeps the ids of recent pieces and asks the
-``tokenizers`` model only for new ones. The ids equal those of the library's
+then merges the bytes of each piece on its own. Most words of a corpus are
+repeated, so many texts are cut at once, each distinct chunk is encoded once and
+recent ones are kept; the ``tokenizers`` model only sees new ones. The ids equal those of the library's
 ``encode(text, add_special_tokens=False)``. They are kept as little-endian
 unsigned 32-bit integers in ``bytes``, which join and hash quickly.
 """
@@ -15,6 +15,9 @@ import os
 from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -42,14 +45,10 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class UnevenSpacing(ValueError):
-    """White space before a space: the text can't be cut at its spaces."""
-
-
 class TextEncoder:
-    """Encodes texts with one vocabulary, keeping the ids of ``recent`` pieces."""
+    """Encodes texts with one vocabulary, keeping the ids of ``recent`` to twice as many chunks."""
 
-    def __init__(self, content: str, recent: int = 1 << 18) -> None:
+    def __init__(self, content: str, recent: int = 1 << 19) -> None:
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -59,21 +58,17 @@ class TextEncoder:
         self._model = self._tokenizer.model
         self._letters = byte_letters()
         self._added = [t["content"] for t in spec["added_tokens"]]
-        self.piece = lru_cache(recent)(self._encode_piece)
-        self._spaced = lru_cache(recent)(self._encode_spaced)
+        self._recent = recent
+        self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode_piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self._letters)
+        if piece.isascii() and piece[1:].isalpha():
+            letters = piece.replace(" ", self._letters[32])
+        else:
+            letters = piece.encode().decode("latin-1").translate(self._letters)
         return array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
 
-    def _encode_spaced(self, chunk: str) -> bytes:
-        """The ids of a space and the text that follows it up to the next space."""
-        if not chunk or chunk[-1].isspace():
-            raise UnevenSpacing
-        if chunk.isalpha():
-            return self.piece(" " + chunk)
-        return b"".join(map(self.piece, PIECES.findall(" " + chunk)))
-
     def pieces(self, text: str) -> list[str]:
         """The pieces that the tokenizer encodes one by one; added tokens stand alone."""
         if not any(token in text for token in self._added):
@@ -83,26 +78,75 @@ class TextEncoder:
             found += [part] if part in self._added else PIECES.findall(part)
         return found
 
-    def ids_of_piece(self, piece: str) -> bytes:
-        """The ids of one result of :meth:`pieces`, which are not kept."""
-        if piece in self._added:
-            return array("I", [self._tokenizer.token_to_id(piece)]).tobytes()
-        return self._encode_piece(piece)
+    def ids_of_chunk(self, chunk: str) -> bytes:
+        """The ids of a chunk of :meth:`number_chunks` or a piece of :meth:`pieces`."""
+        ids = self._ids.get(chunk)
+        if ids is None:
+            ids = self._older.get(chunk)
+            if ids is not None:
+                pass
+            elif chunk in self._added:
+                ids = array("I", [self._tokenizer.token_to_id(chunk)]).tobytes()
+            elif chunk[:1] == " " and chunk[1:].isalpha():
+                ids = self._encode_piece(chunk)
+            else:
+                pieces = PIECES.findall(chunk)
+                ids = b"".join(map(self.ids_of_chunk if len(pieces) > 1 else self._encode_piece, pieces))
+            if len(self._ids) >= self._recent:
+                self._ids, self._older = {}, self._ids
+            self._ids[chunk] = ids
+        return ids
+
+    def number_chunks(self, texts: pa.Array) -> tuple[list[str], list[np.ndarray]]:
+        """Chunks that are encoded on their own, and each text as their numbers.
+
+        A chunk is a space and what follows it up to the next one. Texts that
+        hold added tokens, or white space on both sides of a space, can't be cut
+        there; their chunks are the tokenizer's pieces. A null text is empty.
+        """
+        texts = pc.fill_null(texts, "")
+        lists = pc.split_pattern(texts, " ")
+        cut = lists.flatten().dictionary_encode()
+        bounds, numbers = lists.offsets.to_numpy(), cut.indices.to_numpy().copy()
+        first = pc.list_element(lists, 0).dictionary_encode()
+
+        def of_chunks(flags: pa.Array) -> np.ndarray:
+            return flags.to_numpy(zero_copy_only=False)[numbers]
+
+        blank = of_chunks(pc.equal(cut.dictionary, ""))
+        opens = blank | of_chunks(pc.utf8_is_space(pc.utf8_slice_codeunits(cut.dictionary, 0, 1)))
+        ends = of_chunks(pc.utf8_is_space(pc.utf8_slice_codeunits(cut.dictionary, -1)))
+        blank[bounds[:-1]] = False  # no space comes before a text's first chunk
+        uneven = (ends | blank)[:-1] & opens[1:]
+        uneven[bounds[1:-1] - 1] = False
+        whole = set((np.searchsorted(bounds, np.flatnonzero(uneven), "right") - 1).tolist())
+        for token in self._added:
+            whole.update(np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)).tolist())
+
+        numbers[bounds[:-1]] = len(cut.dictionary) + first.indices.to_numpy()
+        found = np.split(numbers, bounds[1:-1])
+        chunks = pc.binary_join_element_wise(" ", cut.dictionary, "").to_pylist() + first.dictionary.to_pylist()
+        more: dict[str, int] = {}
+        for at in whole:
+            pieces = self.pieces(texts[at].as_py())
+            places = (len(chunks) + more.setdefault(p, len(more)) for p in pieces)
+            found[at] = np.fromiter(places, np.int32, len(pieces))
+        return chunks + list(more), found
+
+    def encode_texts(self, texts: pa.Array) -> list[bytes]:
+        """The ids of whole texts; a null text has none."""
+        if len(texts) == 0:
+            return []
+        chunks, numbers = self.number_chunks(texts)
+        ids = pa.array(map(self.ids_of_chunk, chunks), pa.large_binary(), size=len(chunks))
+        taken = ids.take(pa.array(np.concatenate(numbers)))
+        _, offsets, content = taken.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, numbers)])].tolist()
+        return [content[start:end].to_pybytes() for start, end in zip(bounds, bounds[1:])]
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text; a null text has none."""
-        if not text:
-            return b""
-        if any(token in text for token in self._added):
-            return b"".join(map(self.ids_of_piece, self.pieces(text)))
-        first, *others = text.split(" ")
-        if not first[-1:].isspace():
-            try:
-                # A piece never runs on over a space that follows other text.
-                return b"".join([*map(self.piece, PIECES.findall(first)), *map(self._spaced, others)])
-            except UnevenSpacing:
-                pass
-        return b"".join(map(self.piece, PIECES.findall(text)))
+        """The ids of one text."""
+        return self.encode_texts(pa.array([text], pa.string()))[0]
 
     def vocabulary(self) -> list[bytes]:
         """The bytes that each id stands for."""
@@ -116,5 +160,5 @@ class TextEncoder:
 
 @lru_cache(2)
 def text_encoder(content: str) -> TextEncoder:
-    """One encoder per Python worker, so that tasks share its recent pieces."""
+    """One encoder per Python worker, so that tasks share its recent chunks."""
     return TextEncoder(content)

@@ -86,7 +86,7 @@ def count_pieces(words: DataFrame, tokenizer: str) -> dict[bytes, int]:
         for batch in batches:
             for word, count in zip(*(c.to_pylist() for c in batch.columns)):
                 for part in encoder.pieces(" " + word.decode()):
-                    for piece in memoryview(encoder.ids_of_piece(part)).cast("I"):
+                    for piece in memoryview(encoder.ids_of_chunk(part)).cast("I"):
                         found[piece] += count
         yield from to_batches(list(found.items()), out)
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickbars.llm.encoder import ID_BYTES, text_encoder
-from tickbars.llm.texts import map_rows, to_batches
+from tickbars.llm.texts import map_texts, to_batches
 
 SEQUENCE_TOKENS = 2048
 # Token ids fall into this many features, these into few dimensions of 2 ** BITS cells.
@@ -74,16 +74,17 @@ def encode_on_curve(docs: DataFrame, tokenizer: str, end_id: int, seed: int = 7)
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def start():
-        encode = text_encoder(tokenizer).encode
+        encode = text_encoder(tokenizer).encode_texts
         key = curve_keys(np.random.default_rng(seed).standard_normal((FEATURES, DIMENSIONS)))
 
-        def place(doc_id: int | None, text: str | None) -> list[tuple]:
-            ids = encode(text) + end
-            return [(doc_id, key(np.frombuffer(ids, "<u4")), ids)]
+        def place(doc_ids: pa.Array, texts: pa.Array) -> Iterator[tuple]:
+            for doc_id, ids in zip(doc_ids.to_pylist(), encode(texts)):
+                ids += end
+                yield doc_id, key(np.frombuffer(ids, "<u4")), ids
 
         return place
 
-    return map_rows(docs.select("doc_id", "text"), start, "doc_id long, curve_key long, ids binary")
+    return map_texts(docs.select("doc_id", "text"), start, "doc_id long, curve_key long, ids binary")
 
 
 def powers_of_two(length: int) -> list[int]:

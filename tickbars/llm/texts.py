@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructField, StructType
 from tickbars.sources.workdir import fresh_dir
 
 SHINGLE_WORDS = 5
+# Texts are cut together until they hold this many bytes.
+SLICE_BYTES = 1 << 23
 
 
 def words(text: str | None) -> list[bytes]:
@@ -32,6 +35,17 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
+def number_lower_words(texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct words of texts, A to Z in lower case, and each text as their numbers."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    found = lists.flatten()
+    # White space at either end of a text leaves an empty string there.
+    full = pc.greater(pc.binary_length(found), 0)
+    ends = np.append(0, np.cumsum(full.to_numpy(zero_copy_only=False)))[lists.offsets.to_numpy()]
+    numbered = found.filter(full).dictionary_encode()
+    return numbered.dictionary, np.split(numbered.indices.to_numpy(), ends[1:-1])
+
+
 def word_hashes(found: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
@@ -81,6 +95,32 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def text_slices(batch: pa.RecordBatch, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose ``text`` values hold about ``most_bytes`` each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // most_bytes
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(bounds, bounds[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
+def map_texts(df: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]]], schema: str) -> DataFrame:
+    """As :func:`map_rows`, for functions that take the columns of many rows at once.
+
+    ``df`` has a ``text`` column; each column comes as an Arrow array.
+    """
+    out = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apply = start()
+        for batch in batches:
+            for part in text_slices(batch):
+                yield from to_batches(list(apply(*part.columns)), out)
+
+    return df.mapInArrow(run, schema)
+
+
 def to_batches(found: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Rows as one Arrow batch, or none if there are no rows."""
     if found:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.encoder import ID_BYTES, text_encoder
-from tickbars.llm.texts import map_rows
+from tickbars.llm.texts import map_texts
 
 # Lengths are summed in spans of this many, and the spans' totals once more,
 # so that no task orders all lengths.
@@ -23,10 +23,10 @@ def length_histogram(docs: DataFrame, tokenizer: str, text_col: str = "text") ->
     """``n_tokens, n_docs``: documents by exact length. A null text has length 0."""
 
     def start():
-        encode = text_encoder(tokenizer).encode
-        return lambda text: [(len(encode(text)) // ID_BYTES,)]
+        encode = text_encoder(tokenizer).encode_texts
+        return lambda texts: [(len(ids) // ID_BYTES,) for ids in encode(texts)]
 
-    lengths = map_rows(docs.select(F.col(text_col)), start, "n_tokens long")
+    lengths = map_texts(docs.select(F.col(text_col).alias("text")), start, "n_tokens long")
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 
 

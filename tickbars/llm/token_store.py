@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickbars.llm.encoder import ID_BYTES, text_encoder
-from tickbars.llm.texts import map_rows, to_batches
+from tickbars.llm.texts import map_rows, text_slices, to_batches
 from tickbars.llm.wavelet import WaveletMatrix, pack_shard, unpack_shard
 
 MANIFEST = "file string, first_doc long, task_shard int, n_docs long, n_tokens long"
@@ -56,11 +56,11 @@ def write_shards(
             return [(name, ids[0], written, len(ids), len(tokens))]
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
+            for part in text_slices(batch):
+                texts = encoder.encode_texts(part.column("text"))
+                for doc_id, text_ids in zip(part.column("doc_id").to_pylist(), texts):
                     ids.append(doc_id)
-                    encoded.append(encoder.encode(text) + end)
+                    encoded.append(text_ids + end)
                     held += len(encoded[-1]) // ID_BYTES
                     if held >= shard_tokens:
                         yield from to_batches(shard(), out)
