@@ -26,6 +26,8 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 ID_BYTES = 4
+# A mark after a word is a piece of its own.
+MARKS = frozenset(".,;:!?")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -90,7 +92,8 @@ class TextEncoder:
             elif chunk[:1] == " " and chunk[1:].isalpha():
                 ids = self._encode_piece(chunk)
             else:
-                pieces = PIECES.findall(chunk)
+                ends_word = chunk[-1:] in MARKS and chunk[1:-1].isalpha() and chunk[0] == " "
+                pieces = (chunk[:-1], chunk[-1]) if ends_word else PIECES.findall(chunk)
                 ids = b"".join(map(self.ids_of_chunk if len(pieces) > 1 else self._encode_piece, pieces))
             if len(self._ids) >= self._recent:
                 self._ids, self._older = {}, self._ids
