@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickbars.llm.texts import stored, to_batches
+from tickbars.llm.texts import stored, text_slices, to_batches
 
 # A block ends when its documents hold this many words.
 BLOCK_WORDS = 1 << 22
@@ -28,12 +28,15 @@ BLOCKS = (
 
 
 def number_words(
-    docs: DataFrame, start: Callable[[], Callable[[str | None], list]], name: str, block_words: int = BLOCK_WORDS
+    docs: DataFrame,
+    start: Callable[[], Callable[[pa.Array], tuple[list[str], list[np.ndarray]]]],
+    name: str,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """Write ``doc_id, text, marked`` as blocks of numbered words and read them back.
 
-    ``start`` runs once per task and returns the function that cuts a text
-    into words. Each document gives a row with its word numbers (unsigned
+    ``start`` runs once per task and returns the function that cuts many texts:
+    it gives their distinct words, and each text as numbers of these. Each document gives a row with its word numbers (unsigned
     32-bit) in ``codes``. Each block gives one more row with its distinct
     ``words`` in the order of their numbers, and how often each occurs in the
     documents that are ``marked``.
@@ -45,22 +48,23 @@ def number_words(
 
         cut = start()
         block = TaskContext.get().partitionId() << 32
-        numbers: dict = {}
+        numbers: dict[str, int] = {}
         held, counts = 0, np.zeros(0, np.int64)
 
         def close() -> Iterator[pa.RecordBatch]:
-            found = [w.encode() if isinstance(w, str) else w for w in numbers]
+            found = [w.encode() for w in numbers]
             counted = np.pad(counts, (0, len(found) - len(counts)))
             yield from to_batches([(block, None, None, None, found, counted)], out)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
+            for part in text_slices(batch):
                 rows, seen = [], []
-                for doc_id, text, marked in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
-                    found = cut(text)
-                    codes = np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.uint32, len(found))
+                found, texts = cut(part.column("text"))
+                places = np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.uint32, len(found))
+                for doc_id, marked, text in zip(*(part.column(c).to_pylist() for c in ("doc_id", "marked")), texts):
+                    codes = places[text]
                     rows.append((block, doc_id, marked, codes.tobytes(), None, None))
-                    held += len(found)
+                    held += len(codes)
                     if marked:
                         seen.append(codes)
                 yield from to_batches(rows, out)

@@ -1,7 +1,6 @@
 """Byte-pair encoding and decoding through a table of distinct words.
 
-The tokenizer's words (the pieces that it encodes on their own) are collected
-in one table, each is encoded once, and its ids are joined back to every
+The words of all texts, each with the space before it, are collected in one table, each is encoded once, and its ids are joined back to every
 position at which it occurs. Decoding joins ids with the vocabulary's pieces.
 """
 
@@ -25,8 +24,7 @@ def encode_by_word(docs: DataFrame, tokenizer: str, name: str = "bpe") -> tuple[
     """
 
     def cut():
-        pieces = text_encoder(tokenizer).pieces
-        return lambda text: pieces(text) if text else []
+        return text_encoder(tokenizer).number_chunks
 
     def encode():
         ids = text_encoder(tokenizer).ids_of_chunk

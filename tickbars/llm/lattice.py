@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tickbars.llm.blocks import block_words, number_words, with_word_values
 from tickbars.llm.encoder import text_encoder
-from tickbars.llm.texts import lower_words, map_rows, stored, to_batches
+from tickbars.llm.texts import map_rows, number_lower_words, stored, to_batches
 
 # A piece that begins with this byte begins a word.
 START = b" "
@@ -105,7 +105,7 @@ def score_texts(docs: DataFrame, tokenizer: str, name: str = "lattice") -> DataF
     counts raised by one; and ``score``, the log10 probability of the text
     under the lattice model. A null or empty text is an end mark alone.
     """
-    blocks = number_words(docs, lambda: lower_words, name)
+    blocks = number_words(docs, lambda: number_lower_words, name)
     numbered = block_words(blocks)
     counted = numbered.groupBy("word").agg(F.sum("marked_count").alias("count"))
     counts = stored(counted, f"{name}-words")

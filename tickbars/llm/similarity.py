@@ -24,7 +24,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickbars.llm.components import connected_components
-from tickbars.llm.texts import lower_words, map_rows, shingle_hashes, stored, to_batches
+from tickbars.llm.texts import (
+    join_hashes,
+    map_rows,
+    map_texts,
+    number_lower_words,
+    stored,
+    text_slices,
+    to_batches,
+    word_hashes,
+)
 
 PERCENT = 80
 # Shingles are counted in parts of this many; those found once in a part are taken as rare.
@@ -42,9 +51,11 @@ DROPPED_BITS = 20
 BINS = 16
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """The distinct shingles of a lower-cased text as sorted signed 64-bit hashes."""
-    return np.unique(shingle_hashes(lower_words(text)).view(np.int64))
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct shingles of each lower-cased text as sorted signed 64-bit hashes."""
+    found, numbers = number_lower_words(texts)
+    hashes = word_hashes(found)
+    return [np.unique(join_hashes(hashes[text]).view(np.int64)) for text in numbers]
 
 
 def common_shingles(docs: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +71,9 @@ def common_shingles(docs: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.nd
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, held = [], 0
         for batch in batches:
-            for text in batch.columns[0]:
-                sets.append(shingle_set(text.as_py()))
-                held += len(sets[-1])
+            for part in text_slices(batch):
+                sets += shingle_sets(part.column("text"))
+                held = sum(map(len, sets))
                 if held >= COUNTED_AT_ONCE:
                     yield repeated(sets)
                     sets, held = [], 0
@@ -106,20 +117,19 @@ def profile(docs: DataFrame, percent: int) -> DataFrame:
     def start():
         common, counts = shared.value
 
-        def describe(doc_id: int | None, text: str | None) -> list[tuple]:
-            found = shingle_set(text)
+        def describe(doc_id: int | None, found: np.ndarray) -> tuple:
             if len(found) == 0:
-                return [(doc_id, 0, None, None, 0)]
+                return doc_id, 0, None, None, 0
             length = prefix_length(len(found), percent)
             prefix, seen = (x[:length] for x in rarest_first(found, common, counts))
             weights = np.arange(1, 2 * len(found), 2, dtype=np.int64)
             key = f"{len(found)}-{int((found * weights).sum())}-{int(np.bitwise_xor.reduce(found))}"
-            return [(doc_id, len(found), key, prefix >> DROPPED_BITS, int((seen > FREQUENT).sum()))]
+            return doc_id, len(found), key, prefix >> DROPPED_BITS, int((seen > FREQUENT).sum())
 
-        return describe
+        return lambda doc_ids, texts: map(describe, doc_ids.to_pylist(), shingle_sets(texts))
 
     schema = "doc_id long, n_shingles long, set_key string, prefix array<long>, n_frequent int"
-    return map_rows(docs.select("doc_id", "text"), start, schema)
+    return map_texts(docs.select("doc_id", "text"), start, schema)
 
 
 def linking(pairs: DataFrame, percent: int) -> DataFrame:
@@ -186,9 +196,11 @@ def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -
     led = shared.groupBy("doc_id").agg(
         F.mode(others, True).alias("leader"), F.bool_or(F.col("leader") == F.col("doc_id")).alias("leads")
     )
-    sets = map_rows(
+    sets = map_texts(
         docs.select("doc_id", "text").join(led, "doc_id").select("doc_id", "leader", "leads", "text"),
-        lambda: lambda doc_id, leader, leads, text: [(doc_id, leader, leads, shingle_set(text).tobytes())],
+        lambda: lambda *columns: zip(
+            *(c.to_pylist() for c in columns[:-1]), (s.tobytes() for s in shingle_sets(columns[-1]))
+        ),
         "doc_id long, leader long, leads boolean, shingles binary",
     )
     sets = stored(sets, f"{name}-sets")

@@ -30,12 +30,7 @@ def words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
-def lower_words(text: str | None) -> list[bytes]:
-    """The words of a text with A to Z in lower case."""
-    return text.encode().lower().split() if text else []
-
-
-def number_lower_words(texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+def number_lower_words(texts: pa.Array) -> tuple[list[str], list[np.ndarray]]:
     """The distinct words of texts, A to Z in lower case, and each text as their numbers."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     found = lists.flatten()
@@ -43,21 +38,25 @@ def number_lower_words(texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
     full = pc.greater(pc.binary_length(found), 0)
     ends = np.append(0, np.cumsum(full.to_numpy(zero_copy_only=False)))[lists.offsets.to_numpy()]
     numbered = found.filter(full).dictionary_encode()
-    return numbered.dictionary, np.split(numbered.indices.to_numpy(), ends[1:-1])
+    return numbered.dictionary.to_pylist(), np.split(numbered.indices.to_numpy(), ends[1:-1])
 
 
-def word_hashes(found: list[bytes]) -> np.ndarray:
+def word_hashes(found: list[bytes] | list[str]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
 def shingle_hashes(found: list[bytes], size: int = SHINGLE_WORDS) -> np.ndarray:
-    """A 64-bit hash of each run of ``size`` words, in order.
+    """A 64-bit hash of each run of ``size`` words, in order."""
+    return join_hashes(word_hashes(found), size)
+
+
+def join_hashes(hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """The hashes of shingles, given those of a text's words.
 
     A text with fewer words has one shingle, the whole sequence; a text
     without words has none.
     """
-    hashes = word_hashes(found)
     if len(hashes) == 0:
         return hashes
     size = min(size, len(hashes))
