@@ -134,7 +134,9 @@ def test_packed_pieces_cover_every_token(spark, root, encoded):
 
 def test_hilbert_neighbours_are_near():
     cells = [(x, y, z) for x in range(8) for y in range(8) for z in range(8)]
-    order = sorted(cells, key=lambda c: packing.hilbert_key(list(c), 3))
+    keys = packing.hilbert_keys(np.array(cells), 3)
+    assert sorted(keys) == list(range(512))
+    order = [cells[at] for at in np.argsort(keys)]
     assert all(sum(abs(a - b) for a, b in zip(p, q)) == 1 for p, q in zip(order, order[1:]))
 
 

@@ -29,44 +29,34 @@ PIECES = (
 )
 
 
-def hilbert_key(cell: list[int], bits: int = BITS) -> int:
-    """The position of a grid cell on the Hilbert curve through its grid."""
-    x = list(cell)
-    top = 1 << (bits - 1)
-    q = top
-    while q > 1:  # undo the turns of the curve, from the coarsest grid down
-        for i in range(len(x)):
-            if x[i] & q:
-                x[0] ^= q - 1
-            else:
-                swap = (x[0] ^ x[i]) & (q - 1)
-                x[0] ^= swap
-                x[i] ^= swap
-        q >>= 1
-    for i in range(1, len(x)):
-        x[i] ^= x[i - 1]
-    flip, q = 0, top
-    while q > 1:
-        if x[-1] & q:
-            flip ^= q - 1
-        q >>= 1
-    key = 0
+def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
+    """The positions of grid cells, one per row, on the Hilbert curve through their grid."""
+    x = np.array(cells, np.int64).T
+    levels = [1 << bit for bit in reversed(range(1, bits))]
+    for level in levels:  # undo the turns of the curve, from the coarsest grid down
+        for axis in x:
+            upper = axis & level != 0
+            swap = np.where(upper, 0, (x[0] ^ axis) & (level - 1))
+            axis ^= swap
+            x[0] ^= np.where(upper, level - 1, swap)
+    for before, axis in zip(x, x[1:]):
+        axis ^= before
+    for flip in [np.where(x[-1] & level, level - 1, 0) for level in levels]:
+        x ^= flip
+    keys = np.zeros(x.shape[1], np.int64)
     for bit in reversed(range(bits)):
-        for value in x:
-            key = key << 1 | ((value ^ flip) >> bit & 1)
-    return key
+        for axis in x:
+            keys = keys << 1 | (axis >> bit & 1)
+    return keys
 
 
-def curve_keys(projection: np.ndarray):
-    """A function from a document's token ids to its place on the curve."""
-
-    def key(ids: np.ndarray) -> int:
-        counts = np.sqrt(np.bincount(ids % FEATURES, minlength=FEATURES))
-        point = counts @ projection / max(np.linalg.norm(counts), 1)
-        # The normal distribution function spreads the projections evenly over the grid.
-        return hilbert_key([int((1 << BITS) * 0.5 * math.erfc(-p / math.sqrt(2)) * 0.999999) for p in point])
-
-    return key
+def curve_keys(texts: list[np.ndarray], projection: np.ndarray) -> np.ndarray:
+    """The places of documents on the curve, from their token ids."""
+    counts = np.sqrt([np.bincount(ids % FEATURES, minlength=FEATURES) for ids in texts])
+    points = counts @ projection / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
+    # The normal distribution function spreads the projections evenly over the grid.
+    shares = [[0.5 * math.erfc(-p / math.sqrt(2)) for p in point] for point in points.tolist()]
+    return hilbert_keys(np.array(shares) * 0.999999 * (1 << BITS))
 
 
 def encode_on_curve(docs: DataFrame, tokenizer: str, end_id: int, seed: int = 7) -> DataFrame:
@@ -75,12 +65,14 @@ def encode_on_curve(docs: DataFrame, tokenizer: str, end_id: int, seed: int = 7)
 
     def start():
         encode = text_encoder(tokenizer).encode_texts
-        key = curve_keys(np.random.default_rng(seed).standard_normal((FEATURES, DIMENSIONS)))
+        projection = np.random.default_rng(seed).standard_normal((FEATURES, DIMENSIONS))
 
         def place(doc_ids: pa.Array, texts: pa.Array) -> Iterator[tuple]:
-            for doc_id, ids in zip(doc_ids.to_pylist(), encode(texts)):
-                ids += end
-                yield doc_id, key(np.frombuffer(ids, "<u4")), ids
+            encoded = [ids + end for ids in encode(texts)]
+            for at in range(0, len(encoded), 512):
+                part = encoded[at : at + 512]
+                keys = curve_keys([np.frombuffer(ids, "<u4") for ids in part], projection)
+                yield from zip(doc_ids[at : at + 512].to_pylist(), keys.tolist(), part)
 
         return place
 
