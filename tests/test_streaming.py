@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickbars.sources.catalog import schema_of
 from tickbars.sources.feed import archived_feed_stream
+from tickbars.sources.store import PRICE_STORE_SCHEMA, read_store
 from tickbars.streaming import jobs as sj
 
 from helpers import assert_same, rows_of
@@ -154,3 +156,40 @@ def test_ingest_on_rocksdb_state(spark, scratch_dir):
         spark.conf.set(key, before)
     one = {r["start"]: r["count"] for r in sj.read_streamed_store(spark, store, ["1mn"]).collect()}
     assert one == {T0: 3, T0 + dt.timedelta(seconds=60): 2}
+
+
+@pytest.mark.parametrize("backfill_first", [True, False])
+def test_backfill_and_live_job_share_a_store(spark, scratch_dir, backfill_first):
+    """Made-up feed: the archive ends within a minute, and the live job starts before that."""
+    from tickbars.plans.feed import bars, raw_points, ticks_of, write_backfill
+
+    src, store, ckpt = (os.path.join(scratch_dir, d) for d in ("feed", "store", "ck"))
+    old = [(-700, 1), (-650, 2), (10, 10), (10, 10), (50, 20)]
+    both = [(90, 30), (130, 35)]
+    new = [(20, 60), (140, 40), (310, 5), (1000, 6), (1300, 7), (2000, 8)]
+    nxt = _write_batches(spark, src, [old, both, new])
+    feed = spark.read.schema(schema_of("feed_records")).parquet(_files(src))
+    archive = feed.where(F.col("msg_offset") < len(old + both))
+    topic = os.path.join(scratch_dir, "topic")
+
+    def ingest():
+        sj.run_ingest(spark, lambda: archived_feed_stream(spark, _files(topic)), store, ckpt)
+
+    if backfill_first:
+        write_backfill(archive, store)
+    _write_batches(spark, topic, [both, new], first_offset=len(old))
+    ingest()
+    if not backfill_first:
+        write_backfill(archive, store)
+    more = [(2100, 9), (2900, 3)]
+    _write_batches(spark, topic, [more], first_offset=nxt)
+    ingest()
+
+    _write_batches(spark, src, [more], first_offset=nxt)
+    whole = spark.read.schema(schema_of("feed_records")).parquet(_files(src))
+    found = read_store(spark, store, PRICE_STORE_SCHEMA)
+    points = ["start", "interval", "averageRate", "symbol"]
+    assert_same(rows_of(found.where("interval = '0'"), points), rows_of(raw_points(ticks_of(whole)), points))
+    for tag, width in (("1mn", 60), ("5mn", 300)):
+        closed = bars(whole, width, tag).where(F.col("end") <= F.lit(T0 + dt.timedelta(seconds=2900 - width)))
+        assert_same(rows_of(read_store(spark, store, PRICE_STORE_SCHEMA, [tag])), rows_of(closed))

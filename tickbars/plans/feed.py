@@ -186,7 +186,13 @@ def write_backfill(feed: DataFrame, store_path: str) -> None:
     widths aggregate the compact raw-point partition read back from storage,
     which also cuts the lineage back to the JSON payloads.
     """
-    from tickbars.sources.store import PRICE_STORE_SCHEMA, new_version, read_store, write_partitioned
+    from tickbars.sources.store import (
+        BACKFILL_BARS,
+        PRICE_STORE_SCHEMA,
+        new_version,
+        read_store,
+        write_partitioned,
+    )
 
     spark = feed.sparkSession
     store_path = new_version(store_path)
@@ -194,7 +200,7 @@ def write_backfill(feed: DataFrame, store_path: str) -> None:
     points = read_store(spark, store_path, PRICE_STORE_SCHEMA, tags=["0"]).select(
         F.col("start").alias("timestamp"), F.col("averageRate").alias("rateUsd"), "symbol"
     )
-    bars_rows = multi_width_bars(points, [(60, ONE_MINUTE_TAG), (300, FIVE_MINUTE_TAG)])
+    bars_rows = multi_width_bars(points, BACKFILL_BARS)
     write_partitioned(bars_rows.select(*BAR_COLUMNS), store_path, ("interval",), replace=False)
 
 

@@ -15,6 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.operators.bars import FIVE_MINUTE_TAG, ONE_MINUTE_TAG, RAW_TAG, multi_width_bars
+
+# Width in seconds and tag of the bars that a backfill writes; each width divides the last.
+BACKFILL_BARS = [(60, ONE_MINUTE_TAG), (300, FIVE_MINUTE_TAG)]
+
 # Columns of the price store, without a document id.
 PRICE_STORE_SCHEMA = (
     "start timestamp, end timestamp, symbol string, averageRate double, count bigint, "
@@ -82,6 +87,34 @@ def latest_version(spark: SparkSession, path: str) -> str:
     return max(done).rpartition("/")[0] if done else path
 
 
+def with_live_rows(backfill: DataFrame, live: DataFrame) -> DataFrame:
+    """The price store that a backfill and the live job wrote together, every tick once.
+
+    Their rows meet in the five-minute windows from the live job's first tick
+    to the backfill's last. Outside these, rows are taken as they are. Inside,
+    the live job adds the points that the backfill lacks, and bars are made
+    anew from the points of both, so that late ticks and windows of which each
+    writer saw a part are whole. Points without a time are compared likewise.
+    Points carry no message id: equal ones count as often as the writer with
+    more of them has them.
+    """
+    width = BACKFILL_BARS[-1][0] * 1_000_000
+    tags = [RAW_TAG, *(tag for _, tag in BACKFILL_BARS)]
+    shared = F.col("interval").isin(tags)
+    first = live.where(shared).agg(F.unix_micros(F.min("start"))).first()[0]
+    last = backfill.where(F.col("interval") == RAW_TAG).agg(F.unix_micros(F.max("start"))).first()[0]
+    inside = F.col("start").isNull()
+    if first is not None and last is not None:
+        low, high = (F.timestamp_micros(F.lit(t // width * width)) for t in (first, last + width))
+        inside = inside | ((F.col("start") >= low) & (F.col("start") < high))
+
+    here = inside & (F.col("interval") == RAW_TAG)
+    points = backfill.where(here).unionByName(live.where(here).exceptAll(backfill.where(here)))
+    bars = multi_width_bars(points, BACKFILL_BARS, time_col="start", price_col="averageRate")
+    parts = [backfill.where(~inside), live.where(~inside | ~shared), points, bars]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_store(
     spark: SparkSession, path: str, schema: str, tags: Iterable[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame:
@@ -89,13 +122,19 @@ def read_store(
 
     The tag filter is on the partition column, so unread partitions are
     never listed or opened. Of a versioned store the last complete version is
-    read, and of streamed folders only what their commit logs list.
+    read, and of streamed folders only what their commit logs list. A store
+    that has both is read as :func:`with_live_rows` combines them.
     """
-    path = latest_version(spark, path)
-    streamed = [p.rpartition("/")[0] for p in _matches(spark, f"{path}/interval=*/_spark_metadata")]
+    version = latest_version(spark, path)
+    streamed = [p.rpartition("/")[0] for p in _matches(spark, f"{path.rstrip('/')}/interval=*/_spark_metadata")]
     reader = spark.read.format(fmt).schema(schema)
-    df = reduce(DataFrame.unionByName, map(reader.load, streamed)) if streamed else reader.load(path)
+    columns = [f.split()[0] for f in schema.split(", ")]
+    if streamed:
+        df = reduce(DataFrame.unionByName, map(reader.load, streamed)).select(*columns)
+        if version != path:
+            df = with_live_rows(reader.load(version).select(*columns), df)
+    else:
+        df = reader.load(version)
     if tags is not None:
         df = df.where(F.col("interval").isin(list(tags)))
-    columns = [f.split()[0] for f in schema.split(", ")]
     return df.select(*columns)

@@ -33,7 +33,7 @@ from tickbars.operators.bars import (
 )
 from tickbars.sources.catalog import table_path
 from tickbars.sources.feed import archived_feed_stream, kafka_feed_stream
-from tickbars.sources.store import PRICE_STORE_SCHEMA
+from tickbars.sources.store import PRICE_STORE_SCHEMA, read_store
 from tickbars.sources.workdir import fresh_dir
 
 # (tag, width in seconds, lateness allowance in seconds) of the streamed bars.
@@ -148,7 +148,10 @@ def run_ingest(spark: SparkSession, open_feed: Callable[[], DataFrame], store: s
 
 def read_streamed_store(spark: SparkSession, store: str, tags: Sequence[str] = (RAW_TAG, ONE_MINUTE_TAG,
                                                                                   FIVE_MINUTE_TAG)) -> DataFrame:
-    """Committed rows of a streamed store, one folder per tag."""
+    """Committed rows of the live job alone, one folder per tag.
+
+    ``sources.store.read_store`` also reads what a backfill wrote to the store.
+    """
     parts = [spark.read.schema(PRICE_STORE_SCHEMA).parquet(f"{store}/interval={tag}") for tag in tags]
     out = parts[0]
     for p in parts[1:]:
@@ -248,7 +251,7 @@ def tick_stream_ingest(spark: SparkSession, root: str, store: str | None = None,
     store = store or f"{work}/store"
     checkpoints = checkpoints or f"{work}/checkpoints"
     run_ingest(spark, _archive(spark, root), store, checkpoints, spread=_cores(spark), partitions=_cores(spark))
-    return read_streamed_store(spark, store)
+    return read_store(spark, store, PRICE_STORE_SCHEMA)
 
 
 def stream_raw_points(spark: SparkSession, root: str) -> DataFrame:
