@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding through a table of distinct words.
 
 The words of all texts, each with the space before it, are collected in one table, each is encoded once, and its ids are joined back to every
-position at which it occurs. Decoding joins ids with the vocabulary's pieces.
+position at which it occurs. Decoding looks ids up in the vocabulary, whose size is fixed and which every task holds.
 """
 
 from __future__ import annotations
