@@ -38,11 +38,18 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the near duplicate with the least id; rows without an id stay."""
-    groups = similarity.linked_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    """Keep the near duplicate with the least id; rows without an id stay.
+
+    Rows are compared under numbers of their own, so different texts that share
+    an id all stay. The numbers are written, as they may differ if found again.
+    """
+    numbered = stored(docs.withColumn("row_", F.monotonically_increasing_id()), "numbered")
+    known = numbered.where(F.col("doc_id").isNotNull())
+    groups = similarity.linked_groups(known.select(F.col("row_").alias("doc_id"), "text"))
+    placed = groups.select(F.col("doc_id").alias("row_"), "component_id").join(known.select("row_", "doc_id"), "row_")
+    first = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_")).alias("least")).select("least.row_")
+    kept = known.join(first, "row_", "left_semi")
+    return kept.unionByName(numbered.where(F.col("doc_id").isNull())).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -308,3 +308,14 @@ def test_pipeline_keeps_good_documents_once(spark, tmp_path):
     assert sorted(r.doc_id for r in docs.select("doc_id").collect()) == list(range(60))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.select(F.count_distinct("doc_id")).first()[0] == 60
+
+
+def test_different_texts_with_one_id_stay(spark, tmp_path):
+    """Made-up rows: id 5 has a near copy of document 1, a text of its own and a copy of that."""
+    import corpus_pipeline
+
+    near, own = prose(1, 120), prose(2, 120)
+    rows = [(5, own), (5, near + " end"), (1, near), (5, own), (7, own + " end"), (None, near), (9, prose(3, 120))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, own), (1, near), (None, near), (9, prose(3, 120))])
