@@ -319,3 +319,21 @@ def test_different_texts_with_one_id_stay(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
     assert Counter(map(tuple, kept.collect())) == Counter([(5, own), (1, near), (None, near), (9, prose(3, 120))])
+
+
+def test_links_within_a_group_against_all_pairs(spark):
+    rng, base = random.Random(5), prose(51, 90).split()
+    texts = [" ".join(base)] * 3 + ["", None, prose(52, 90)]
+    for _ in range(40):
+        copy = list(base)
+        for at in rng.sample(range(90), rng.randrange(4)):
+            copy[at] = f"new{rng.randrange(9999)}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in ((t or "").split() for t in texts)]
+    first = {n: sets.index(s) for n, s in enumerate(sets) if s}
+    heads = sorted(set(first.values()))
+    want = {(a, b) for a in heads for b in heads if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    links, members = similarity.links_between_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(map(tuple, links.collect())) == sorted(want)
+    assert len(want) > len(heads)
+    assert dict(map(tuple, members.collect())) == first

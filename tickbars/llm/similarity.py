@@ -10,6 +10,8 @@ Large groups of copies would form a pair of each two members. The documents of
 a shared shingle are therefore first compared with the one that has the fewest
 rarer shingles, which is closest to what they have in common. Links found so
 are merged, and then only pairs from different groups are left to compare.
+This gives every group, but not every link; :func:`links_between_sets` lists
+the links themselves.
 """
 
 from __future__ import annotations
@@ -178,6 +180,15 @@ def shared_postings(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     return led.where("n > 1 or salt > 0").drop("n", "salt")
 
 
+def describe_sets(docs: DataFrame, percent: int, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profiles of documents, the least id of each distinct set, and the shared postings."""
+    profiles = stored(profile(docs, percent), f"{name}-profiles")
+    classes = profiles.where("set_key is not null and doc_id is not null")
+    classes = stored(classes.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), f"{name}-classes")
+    shared = stored(shared_postings(profiles, classes), f"{name}-postings")
+    return profiles, classes, shared
+
+
 def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document of ``doc_id, text``.
 
@@ -186,10 +197,7 @@ def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -
     text has none and links with nothing. Rows that repeat an id count as one
     document, and a row without an id is in no component.
     """
-    profiles = stored(profile(docs, percent), f"{name}-profiles")
-    classes = profiles.where("set_key is not null and doc_id is not null")
-    classes = stored(classes.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), f"{name}-classes")
-    shared = stored(shared_postings(profiles, classes), f"{name}-postings")
+    profiles, classes, shared = describe_sets(docs, percent, name)
 
     # Every document is first compared with the leader of most of its shingles.
     others = F.when(F.col("leader") != F.col("doc_id"), F.col("leader"))
@@ -249,3 +257,27 @@ def pairs_between_groups(shared: DataFrame, groups: DataFrame, percent: int, nam
         & (left >= F.ceil((F.col("size") + F.col("size_b")) * percent / (100 + percent)))
     )
     return met.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
+
+
+def links_between_sets(docs: DataFrame, percent: int = PERCENT, name: str = "links") -> tuple[DataFrame, DataFrame]:
+    """Every link of ``doc_id, text``, as ``a, b`` with ``a < b``, and ``doc_id, first_id``.
+
+    Of documents with equal sets, the one with the least id, ``first_id``, stands
+    for all; two documents link if they share it or if theirs link. Rows without
+    words or without an id have no links and are left out. A group of near copies
+    has as many links as pairs, so this can be far more than the groups.
+    """
+    profiles, classes, shared = describe_sets(docs, percent, name)
+    apart = docs.sparkSession.createDataFrame([], "node long, component long")
+    pairs = stored(pairs_between_groups(shared, apart, percent, name), f"{name}-pairs")
+    sets = map_texts(
+        docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id"),
+        lambda: lambda ids, texts: zip(ids.to_pylist(), (s.tobytes() for s in shingle_sets(texts))),
+        "doc_id long, shingles binary",
+    )
+    sets = stored(sets, f"{name}-sets")
+    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
+    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
+    links = linking(pairs.join(first, "a").join(second, "b"), percent).distinct()
+    members = profiles.where(F.col("doc_id").isNotNull()).join(classes, "set_key").select("doc_id", "first_id")
+    return stored(links, f"{name}-found"), members.distinct()
