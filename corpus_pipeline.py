@@ -31,8 +31,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no learned language; ``lang`` becomes the identified one."""
-    found = languages.with_language(docs, languages.learn_prototypes(docs), "found_")
+    """Drop documents in no learned language; ``lang`` becomes the identified one.
+
+    If no language was learned, only texts that are null or have no letter go.
+    """
+    prototypes = languages.learn_prototypes(docs)
+    if not prototypes:
+        return languages.with_letters(docs)
+    found = languages.with_language(docs, prototypes, "found_")
     known = (F.col("found_.lang_pred") != languages.UNKNOWN) & (F.col("found_.score") >= LEAST_LIKENESS)
     return found.where(known).withColumn("lang", F.col("found_.lang_pred")).drop("found_")
 

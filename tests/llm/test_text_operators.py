@@ -337,3 +337,13 @@ def test_links_within_a_group_against_all_pairs(spark):
     assert sorted(map(tuple, links.collect())) == sorted(want)
     assert len(want) > len(heads)
     assert dict(map(tuple, members.collect())) == first
+
+
+def test_documents_without_any_language_stay(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(1, prose(1, 60), None), (2, "日本語", None), (3, "12 !", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == rows[:2]

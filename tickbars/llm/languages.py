@@ -141,6 +141,15 @@ def with_language(docs: DataFrame, prototypes: dict[str, np.ndarray], name: str
     return annotate(docs, start, name, "lang_pred string, score double")
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows whose text has a letter."""
+
+    def start():
+        return lambda texts: [(any(map(str.isalpha, text or "")),) for text in texts]
+
+    return annotate(docs, start, "found_", "letters boolean").where("found_.letters").drop("found_")
+
+
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id, lang_pred, score`` of every document."""
     return with_language(docs.select("doc_id", "text"), prototypes).select("doc_id", "found.*")
