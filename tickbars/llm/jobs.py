@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickbars.llm import (
     bpe,
+    divergence,
     fingerprints,
     languages,
     lattice,
@@ -101,3 +102,8 @@ def lattice_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group every document with its near duplicates."""
     return similarity.linked_groups(read_table(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the words of every source with those of the other sources of its language."""
+    return divergence.audit_sources(read_table(spark, root, "documents"))
