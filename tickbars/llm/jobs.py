@@ -22,6 +22,7 @@ from tickbars.llm import (
     similarity,
     token_lengths,
     token_store,
+    whitening,
 )
 from tickbars.llm.encoder import tokenizer_file
 from tickbars.llm.texts import in_remainder, stored
@@ -107,3 +108,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """Compare the words of every source with those of the other sources of its language."""
     return divergence.audit_sources(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Whiten all embeddings to their four leading components."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))

@@ -34,7 +34,7 @@ KEPT = 8
 # A task deals its vectors over this many spectra, which numpy updates together.
 LANES = 64
 # Steps that halve the interval of a root; the last pass over the vectors sets the precision.
-HALVINGS = 40
+HALVINGS = 26
 EPS = np.finfo(float).eps
 STATES = "part long, state array<double>"
 
