@@ -16,6 +16,7 @@ from tickbars.llm import (
     fingerprints,
     languages,
     lattice,
+    minmax,
     packing,
     passages,
     quality_rules,
@@ -113,3 +114,9 @@ def source_divergence(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Whiten all embeddings to their four leading components."""
     return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def near_copy_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Group every document with its near copies and keep the first of each group."""
+    groups = minmax.near_copies(read_table(spark, root, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
