@@ -11,7 +11,8 @@ a shared shingle are therefore first compared with the one that has the fewest
 rarer shingles, which is closest to what they have in common. Links found so
 are merged, and then only pairs from different groups are left to compare.
 This gives every group, but not every link; :func:`links_between_sets` lists
-the links themselves.
+the links themselves. All filters run on ids, sizes, positions and a few counts,
+so texts and sets move only for pairs that pass them.
 """
 
 from __future__ import annotations
@@ -20,22 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickbars.llm.components import connected_components
-from tickbars.llm.texts import (
-    join_hashes,
-    map_rows,
-    map_texts,
-    number_lower_words,
-    stored,
-    text_slices,
-    to_batches,
-    word_hashes,
-)
+from tickbars.llm.pair_sets import linked_pairs, set_key, shingle_sets
+from tickbars.llm.texts import map_texts, stored, text_slices
 
 PERCENT = 80
 # Shingles are counted in parts of this many; those found once in a part are taken as rare.
@@ -49,15 +42,10 @@ SALTS = 256
 # Prefixes keep this many bits less of each hash. Shingles that then look alike
 # only add pairs to compare.
 DROPPED_BITS = 20
-# The rest of two sets is compared by how many shingles fall into each of so many bins.
-BINS = 16
-
-
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The distinct shingles of each lower-cased text as sorted signed 64-bit hashes."""
-    found, numbers = number_lower_words(texts)
-    hashes = word_hashes(found)
-    return [np.unique(join_hashes(hashes[text]).view(np.int64)) for text in numbers]
+# Documents of a list that one task compares with those outside its first group.
+LISTED_AT_ONCE = 1 << 12
+# Two sets are first compared by how many shingles fall into each of so many bins.
+BINS = 64
 
 
 def common_shingles(docs: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +71,15 @@ def common_shingles(docs: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.nd
             yield repeated(sets)
 
     counted = docs.select("text").mapInArrow(run, schema).groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.col("n").desc(), "shingle").limit(most).toPandas().sort_values("shingle")
+    counted = stored(counted.withColumn("level", F.ceil(16 * F.log2("n"))), "shingle-counts")
+    # So many levels from the top as fit; the driver gets one row per level, then the list.
+    least, listed = 0, 0
+    for level, n in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        listed += n
+        if listed > most:
+            least = level + 1
+            break
+    rows = counted.where(F.col("level") >= least).select("shingle", "n").toPandas().sort_values("shingle")
     return rows["shingle"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
 
@@ -110,9 +106,10 @@ def enough_overlap(size: Column, other: Column, percent: int) -> Column:
 
 
 def profile(docs: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, prefix, n_frequent``: equal sets have equal keys.
+    """``doc_id, n_shingles, set_key, prefix, n_frequent, spread``: equal sets have equal keys.
 
     The last ``n_frequent`` shingles of the prefix are in very many documents.
+    ``spread`` counts the shingles in each bin.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
@@ -121,48 +118,26 @@ def profile(docs: DataFrame, percent: int) -> DataFrame:
 
         def describe(doc_id: int | None, found: np.ndarray) -> tuple:
             if len(found) == 0:
-                return doc_id, 0, None, None, 0
+                return doc_id, 0, None, None, 0, None
             length = prefix_length(len(found), percent)
             prefix, seen = (x[:length] for x in rarest_first(found, common, counts))
-            weights = np.arange(1, 2 * len(found), 2, dtype=np.int64)
-            key = f"{len(found)}-{int((found * weights).sum())}-{int(np.bitwise_xor.reduce(found))}"
-            return doc_id, len(found), key, prefix >> DROPPED_BITS, int((seen > FREQUENT).sum())
+            spread = np.bincount(found & (BINS - 1), minlength=BINS)
+            return doc_id, len(found), set_key(found), prefix >> DROPPED_BITS, int((seen > FREQUENT).sum()), spread
 
         return lambda doc_ids, texts: map(describe, doc_ids.to_pylist(), shingle_sets(texts))
 
-    schema = "doc_id long, n_shingles long, set_key string, prefix array<long>, n_frequent int"
+    schema = (
+        "doc_id long, n_shingles long, set_key string, prefix array<long>, n_frequent int, spread array<int>"
+    )
     return map_texts(docs.select("doc_id", "text"), start, schema)
 
 
-def linking(pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` of pairs whose sets, ``first`` and ``second``, link."""
-
-    def start():
-        def link(a: int, b: int, first: bytes, second: bytes) -> list[tuple]:
-            x, y = np.frombuffer(first, np.int64), np.frombuffer(second, np.int64)
-            least = -(-(len(x) + len(y)) * percent // (100 + percent))
-            spread = np.bincount(x & (BINS - 1), minlength=BINS) - np.bincount(y & (BINS - 1), minlength=BINS)
-            # Each shingle that one bin has more of is missing from the other set.
-            if (len(x) + len(y) - np.abs(spread).sum()) // 2 < least:
-                return []
-            shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-            return [(a, b)] if shared >= least else []
-
-        return link
-
-    return map_rows(pairs.select("a", "b", "first", "second"), start, "a long, b long")
-
+def shared_postings(chosen: DataFrame) -> DataFrame:
+    """The prefix shingles that several of the profiles have, with each list's leader.
 
-def shared_postings(profiles: DataFrame, classes: DataFrame) -> DataFrame:
-    """The prefix shingles that several documents have, with each list's leader.
-
-    One document stands for all with an equal set. The leader has the fewest
-    rarer shingles. Lists of very frequent shingles are dealt over several tasks,
-    each with a leader of its own.
+    The leader has the fewest rarer shingles. Lists of very frequent shingles are
+    dealt over several tasks, each with a leader of its own.
     """
-    chosen = profiles.join(
-        classes.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi"
-    )
     postings = chosen.select(
         "doc_id",
         F.col("n_shingles").cast("int").alias("size"),
@@ -175,18 +150,48 @@ def shared_postings(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     led = salted.select(
         "*",
         F.count("*").over(same).alias("n"),
-        F.first("doc_id").over(same.orderBy("position", "doc_id")).alias("leader"),
+        F.first(F.struct("doc_id", "size", "position")).over(same.orderBy("position", "doc_id")).alias("leader"),
     )
     return led.where("n > 1 or salt > 0").drop("n", "salt")
 
 
-def describe_sets(docs: DataFrame, percent: int, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The profiles of documents, the least id of each distinct set, and the shared postings."""
+def describe_sets(docs: DataFrame, percent: int, name: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The profiles of documents, the least id of each distinct set, its bins, and the shared postings."""
     profiles = stored(profile(docs, percent), f"{name}-profiles")
     classes = profiles.where("set_key is not null and doc_id is not null")
     classes = stored(classes.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), f"{name}-classes")
-    shared = stored(shared_postings(profiles, classes), f"{name}-postings")
-    return profiles, classes, shared
+    # One document stands for all with an equal set.
+    chosen = classes.select("set_key", F.col("first_id").alias("doc_id"))
+    chosen = profiles.join(chosen, ["set_key", "doc_id"], "left_semi")
+    shared = stored(shared_postings(chosen), f"{name}-postings")
+    return profiles, classes, chosen.select("doc_id", "spread"), shared
+
+
+def with_like_spread(pairs: DataFrame, spreads: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose shingles are spread over the bins so that they can link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (batch.column(c).flatten().to_numpy().reshape(-1, BINS).astype(np.int64) for c in ("x", "y"))
+                most = np.minimum(x, y).sum(1)
+                kept = (100 + percent) * most >= percent * (x.sum(1) + y.sum(1))
+                yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    first = spreads.select(F.col("doc_id").alias("a"), F.col("spread").alias("x"))
+    second = spreads.select(F.col("doc_id").alias("b"), F.col("spread").alias("y"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+
+
+def leader_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of each document ``b`` with the leader ``a`` of most lists where the two can link."""
+    size, position = F.col("leader.size"), F.col("leader.position")
+    # All rarer shingles of the one that has fewer, and all others of either, may be shared.
+    most = F.least("position", position) + F.least(F.col("size") - F.col("position"), size - position)
+    led = shared.where(
+        (F.col("leader.doc_id") != F.col("doc_id")) & (most >= enough_overlap(F.col("size"), size, percent))
+    )
+    return led.groupBy(F.col("doc_id").alias("b")).agg(F.mode("leader.doc_id", True).alias("a"))
 
 
 def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -> DataFrame:
@@ -197,30 +202,14 @@ def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -
     text has none and links with nothing. Rows that repeat an id count as one
     document, and a row without an id is in no component.
     """
-    profiles, classes, shared = describe_sets(docs, percent, name)
+    profiles, classes, spreads, shared = describe_sets(docs, percent, name)
+    led = with_like_spread(leader_pairs(shared, percent), spreads, percent)
+    groups = connected_components(linked_pairs(docs, led, percent, f"{name}-led"), f"{name}-groups")
 
-    # Every document is first compared with the leader of most of its shingles.
-    others = F.when(F.col("leader") != F.col("doc_id"), F.col("leader"))
-    led = shared.groupBy("doc_id").agg(
-        F.mode(others, True).alias("leader"), F.bool_or(F.col("leader") == F.col("doc_id")).alias("leads")
-    )
-    sets = map_texts(
-        docs.select("doc_id", "text").join(led, "doc_id").select("doc_id", "leader", "leads", "text"),
-        lambda: lambda *columns: zip(
-            *(c.to_pylist() for c in columns[:-1]), (s.tobytes() for s in shingle_sets(columns[-1]))
-        ),
-        "doc_id long, leader long, leads boolean, shingles binary",
-    )
-    sets = stored(sets, f"{name}-sets")
-    leaders = sets.where("leads").select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
-    led = sets.select(F.col("leader").alias("a"), F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
-    groups = connected_components(linking(led.join(leaders, "a"), percent), f"{name}-groups")
-
-    pairs = stored(pairs_between_groups(shared, groups, percent, name), f"{name}-pairs")
+    pairs = pairs_between_groups(shared, groups, percent, name)
+    pairs = stored(with_like_spread(pairs, spreads, percent), f"{name}-pairs")
     if not pairs.isEmpty():
-        first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
-        second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
-        links = linking(pairs.join(first, "a").join(second, "b"), percent)
+        links = linked_pairs(docs, pairs, percent, f"{name}-links")
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = connected_components(links.unionByName(known), f"{name}-components")
 
@@ -236,25 +225,30 @@ def pairs_between_groups(shared: DataFrame, groups: DataFrame, percent: int, nam
     """Pairs ``a, b`` of different groups that share a prefix shingle and pass the filters.
 
     In every list of documents with a shingle, those outside the list's first
-    group meet all others; documents of one group never meet.
+    group meet all others; documents of one group never meet. Long lists are cut
+    into parts, which those outside meet in different tasks.
     """
     grouped = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "shingle", "doc_id", "size", "position", F.coalesce("component", "doc_id").alias("group")
     )
-    mixed = grouped.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("last"))
+    parts = (F.call_function("div", F.count("*"), F.lit(LISTED_AT_ONCE)) + 1).alias("parts")
+    mixed = grouped.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("last"), parts)
     mixed = mixed.where("main <> last").drop("last")
     listed = stored(grouped.join(mixed, "shingle"), f"{name}-mixed")
     outside = listed.where(F.col("group") != F.col("main")).select(
-        "shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "position", "group"))
+        "shingle",
+        *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "position", "group")),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
     )
+    listed = listed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     smaller, larger = F.least("size", "size_b"), F.greatest("size", "size_b")
     left = F.least(F.col("size") - F.col("position"), F.col("size_b") - F.col("position_b"))
     once = (F.col("group") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_b"))
-    met = listed.join(outside, "shingle").where(
+    met = listed.join(outside, ["shingle", "part"]).where(
         (F.col("group") != F.col("group_b"))
         & once
         & (100 * smaller >= percent * larger)
-        & (left >= F.ceil((F.col("size") + F.col("size_b")) * percent / (100 + percent)))
+        & (left >= enough_overlap(F.col("size"), F.col("size_b"), percent))
     )
     return met.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
 
@@ -267,17 +261,9 @@ def links_between_sets(docs: DataFrame, percent: int = PERCENT, name: str = "lin
     words or without an id have no links and are left out. A group of near copies
     has as many links as pairs, so this can be far more than the groups.
     """
-    profiles, classes, shared = describe_sets(docs, percent, name)
+    profiles, classes, spreads, shared = describe_sets(docs, percent, name)
     apart = docs.sparkSession.createDataFrame([], "node long, component long")
-    pairs = stored(pairs_between_groups(shared, apart, percent, name), f"{name}-pairs")
-    sets = map_texts(
-        docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id"),
-        lambda: lambda ids, texts: zip(ids.to_pylist(), (s.tobytes() for s in shingle_sets(texts))),
-        "doc_id long, shingles binary",
-    )
-    sets = stored(sets, f"{name}-sets")
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
-    links = linking(pairs.join(first, "a").join(second, "b"), percent).distinct()
+    pairs = with_like_spread(pairs_between_groups(shared, apart, percent, name), spreads, percent)
+    links = linked_pairs(docs, pairs, percent, name)
     members = profiles.where(F.col("doc_id").isNotNull()).join(classes, "set_key").select("doc_id", "first_id")
     return stored(links, f"{name}-found"), members.distinct()
