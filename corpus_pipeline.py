@@ -21,13 +21,16 @@ from tickbars.sources.catalog import read_table
 LEAST_LIKENESS = 0.3
 
 
+def boxed(docs: DataFrame) -> DataFrame:
+    """``text`` and the whole ``row``, so that no added column can clash with one of the input."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base test or the learned quality rules reject."""
     stats = stored(quality_rules.text_statistics(docs), "statistics")
     kept = quality_rules.learn_verdict(stats, read_table(spark, sf_dir, "labels"))
-    counted = quality_rules.with_statistics(docs, "counts_")
-    judged = counted.select(F.struct(*docs.columns).alias("row"), "counts_.*").where(kept)
-    return judged.select("row.*")
+    return quality_rules.with_statistics(boxed(docs)).select("row", "counts.*").where(kept).select("row.*")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +40,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     prototypes = languages.learn_prototypes(docs)
     if not prototypes:
-        return languages.with_letters(docs)
-    found = languages.with_language(docs, prototypes, "found_")
-    known = (F.col("found_.lang_pred") != languages.UNKNOWN) & (F.col("found_.score") >= LEAST_LIKENESS)
-    return found.where(known).withColumn("lang", F.col("found_.lang_pred")).drop("found_")
+        return languages.with_letters(boxed(docs)).select("row.*")
+    found = languages.with_language(boxed(docs), prototypes, "found")
+    known = (F.col("found.lang_pred") != languages.UNKNOWN) & (F.col("found.score") >= LEAST_LIKENESS)
+    named = F.col("row").withField("lang", F.col("found.lang_pred"))
+    return found.where(known).select(named.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +53,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are compared under numbers of their own, so different texts that share
     an id all stay. The numbers are written, as they may differ if found again.
     """
-    numbered = stored(docs.withColumn("row_", F.monotonically_increasing_id()), "numbered")
-    known = numbered.where(F.col("doc_id").isNotNull())
-    groups = similarity.linked_groups(known.select(F.col("row_").alias("doc_id"), "text"))
-    placed = groups.select(F.col("doc_id").alias("row_"), "component_id").join(known.select("row_", "doc_id"), "row_")
-    first = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_")).alias("least")).select("least.row_")
-    kept = known.join(first, "row_", "left_semi")
-    return kept.unionByName(numbered.where(F.col("doc_id").isNull())).select(*docs.columns)
+    numbered = stored(boxed(docs).select("row", F.monotonically_increasing_id().alias("number")), "numbered")
+    known = numbered.where(F.col("row.doc_id").isNotNull())
+    groups = similarity.linked_groups(known.select(F.col("number").alias("doc_id"), "row.text"))
+    ids = known.select("number", "row.doc_id")
+    placed = groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+    first = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "number")).alias("least"))
+    kept = known.join(first.select("least.number"), "number", "left_semi")
+    return kept.unionByName(numbered.where(F.col("row.doc_id").isNull())).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
