@@ -32,26 +32,29 @@ def set_key(found: np.ndarray) -> str | None:
     return f"{len(found)}-{int((found * weights).sum())}-{int(np.bitwise_xor.reduce(found))}"
 
 
+def sets_link(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether the intersection of two sorted sets is at least ``percent`` per cent of their union."""
+    union = len(np.unique(np.concatenate([x, y])))
+    return 100 * (len(x) + len(y) - union) >= percent * union
+
+
 def compare_sets(pairs: DataFrame, percent: int) -> DataFrame:
     """The ``a, b`` of pairs whose sets, ``first`` and ``second``, link."""
 
     def start():
         def link(a: int, b: int, first: bytes, second: bytes) -> list[tuple]:
-            x, y = np.frombuffer(first, np.int64), np.frombuffer(second, np.int64)
-            shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-            return [(a, b)] if 100 * shared >= percent * (len(x) + len(y) - shared) else []
+            return [(a, b)] if sets_link(np.frombuffer(first, np.int64), np.frombuffer(second, np.int64), percent) else []
 
         return link
 
     return map_rows(pairs.select("a", "b", "first", "second"), start, "a long, b long")
 
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame, percent: int, name: str) -> DataFrame:
-    """The pairs ``a, b`` whose documents link, given ``doc_id, text`` of all documents.
+def paired_sets(docs: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """``a, b, first, second``: the pairs ``a, b`` with the sets of both, given ``doc_id, text`` of all documents.
 
-    The intersection of linked sets is at least ``percent`` per cent of their
-    union. ``a`` may be in very many pairs: its set is then copied to several
-    tasks. Of rows that repeat an id, each is compared.
+    ``a`` may be in very many pairs: its set is then copied to several tasks.
+    Of rows that repeat an id, each is paired.
     """
     dealt = pairs.select("a", "b", F.count("*").over(Window.partitionBy("a")).alias("n"))
     parts = F.call_function("div", F.col("n"), F.lit(PAIRS_AT_ONCE)) + 1
@@ -70,4 +73,12 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, percent: int, name: str) ->
     second = dealt.select("a", "b", part).join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second")), "b"
     )
-    return compare_sets(second.join(first, ["a", "part"]), percent).distinct()
+    return second.join(first, ["a", "part"]).select("a", "b", "first", "second")
+
+
+def linked_pairs(docs: DataFrame, pairs: DataFrame, percent: int, name: str) -> DataFrame:
+    """The pairs ``a, b`` whose documents link.
+
+    The intersection of linked sets is at least ``percent`` per cent of their union.
+    """
+    return compare_sets(paired_sets(docs, pairs, name), percent).distinct()
