@@ -151,7 +151,8 @@ def test_ingest_on_rocksdb_state(spark, scratch_dir):
         src = os.path.join(scratch_dir, "feed")
         _write_batches(spark, src, BATCHES)
         store, ckpt = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ck")
-        sj.run_ingest(spark, lambda: archived_feed_stream(spark, _files(src), max_files_per_trigger=1), store, ckpt)
+        sj.run_ingest(spark, lambda: archived_feed_stream(spark, _files(src), max_files_per_trigger=1), store, ckpt,
+                      max_log_files=1)
     finally:
         spark.conf.set(key, before)
     one = {r["start"]: r["count"] for r in sj.read_streamed_store(spark, store, ["1mn"]).collect()}

@@ -6,8 +6,8 @@ are sloppy: some write a Python dict (single quotes), some quote the time,
 some send error bodies, plain lines or truncated text. Decoding is Spark's
 ``from_json`` with a fixed envelope schema, which accepts single quotes and
 ignores unknown fields and key order. A field of the wrong type (a quoted
-``timestamp``) only nulls that field; text that is not a JSON object nulls
-the whole tick.
+``timestamp``) only nulls that field; text that is not one whole JSON object
+nulls the whole tick.
 """
 
 from __future__ import annotations
@@ -17,13 +17,8 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.timefns import event_time
 
-_BAD = "_unparsed"
-
 # The envelope as the producer writes it; prices travel as text.
-ENVELOPE_SCHEMA = (
-    "data struct<id:string, symbol:string, rateUsd:string>, timestamp bigint, "
-    f"{_BAD} string"
-)
+ENVELOPE_SCHEMA = "struct<data:struct<id:string, symbol:string, rateUsd:string>, timestamp:bigint>"
 
 TICK_COLUMNS = ["id", "symbol", "rateUsd", "timestamp"]
 
@@ -38,8 +33,12 @@ def payload_text(value: Column) -> Column:
 
 
 def decode_envelope(text: Column) -> Column:
-    """Permissive JSON decoding of a payload into the envelope struct."""
-    return F.from_json(text, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": _BAD})
+    """The envelopes in a payload: one if it is one whole JSON object, else none, several or a null.
+
+    Alone, a payload would lose text after the object and keep the fields read
+    before an error. As the only element of an array it must parse to its end.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{ENVELOPE_SCHEMA}>")
 
 
 def parse_price(rate: Column) -> Column:
@@ -47,19 +46,6 @@ def parse_price(rate: Column) -> Column:
     return F.when(rate.rlike(NUMBER_PATTERN), rate.try_cast("double"))
 
 
-def _is_decoded(text: Column, env: Column) -> Column:
-    """True when the payload is one whole JSON object and nothing else.
-
-    ``from_json`` keeps the fields it read before an error and ignores text
-    after the object. As the only element of an array, the payload must parse
-    to its end. ``from_json`` also marks a field of the wrong type, so only
-    marked payloads are tested for being an object.
-    """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    is_object = env[_BAD].isNull() | F.json_object_keys(text).isNotNull()
-    return F.coalesce(alone & is_object, F.lit(False))
-
-
 def with_ticks(records: DataFrame, value_col: str = "value", event_ms: str | None = None) -> DataFrame:
     """Add ``decoded, id, symbol, rateUsd, timestamp`` decoded from a payload column.
 
@@ -74,8 +60,8 @@ def with_ticks(records: DataFrame, value_col: str = "value", event_ms: str | Non
     # later filter on tick fields below it, so the payload is parsed once
     # instead of once per predicate that mentions a tick field.
     staged = records.select("*", F.explode(F.array(decode_envelope(text))).alias("_env"))
-    env = F.col("_env")
-    ok = _is_decoded(text, env)
+    env = F.get("_env", F.lit(0))
+    ok = F.coalesce((F.size("_env") == 1) & env.isNotNull(), F.lit(False))
     return staged.select(
         "*",
         ok.alias("decoded"),

@@ -26,8 +26,10 @@ from tickbars.plans import words as word_plans
 from tickbars.sources.catalog import read_table, table_path
 from tickbars.functions.timefns import utc_day
 from tickbars.operators.options import pair_options, scalar_options
-from tickbars.operators.series import combine_targets
+from tickbars.operators.series import combine_targets, superset_table
+from tickbars.operators.selection import range_half_open
 from tickbars.sources.feed import publish
+from tickbars.sources.files import export_sessions, read_session_exports
 from tickbars.sources.store import PRICE_STORE_SCHEMA, new_version, read_store, write_partitioned
 from tickbars.sources.workdir import fresh_dir
 
@@ -136,6 +138,18 @@ def feed_symbol_catalog(spark: SparkSession, root: str) -> DataFrame:
     return feed_plans.symbol_catalog(_feed(spark, root))
 
 
+def feed_daily_sessions(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """Daily price sessions of the feed, exported as CSV for the daily-session job and read back as it does."""
+    output_path = output_path or fresh_dir(spark, "feed-sessions")
+    export_sessions(feed_plans.daily_sessions(_feed(spark, root)), output_path)
+    return read_session_exports(spark, output_path)
+
+
+def feed_outages(spark: SparkSession, root: str, longer_than: int = 600) -> DataFrame:
+    """Stretches in which a symbol had no tick for more than ``longer_than`` seconds."""
+    return feed_plans.outages(_feed(spark, root), longer_than)
+
+
 # --- daily sessions -----------------------------------------------------------
 
 
@@ -268,6 +282,15 @@ def sensor_counts(
     return sensor_plans.sensor_counts(_sensors(spark, root), start, end)
 
 
+def readings_table_panel(
+    spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2026, 3, 3, tzinfo=UTC),
+    end: dt.datetime = dt.datetime(2026, 3, 4, tzinfo=UTC),
+) -> DataFrame:
+    """Sensor and trend readings of ``[start, end)`` in one table with the columns of both."""
+    inside = (range_half_open(df, start, end) for df in (_sensors(spark, root), _trends(spark, root)))
+    return superset_table(list(inside))
+
+
 def sensor_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every host, type and probe with its reading count and time span."""
     return sensor_plans.sensor_inventory(_sensors(spark, root))
@@ -403,3 +426,10 @@ def dashboard_render(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_plans.render(
         _requests(spark, root), _sensors(spark, root), _trends(spark, root), _store(spark, root)
     )
+
+
+def dashboard_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every planned request's answer: arrays of points per chart series, a row list per table."""
+    return dashboard_plans.responses(
+        _requests(spark, root), _sensors(spark, root), _trends(spark, root), _store(spark, root)
+    )

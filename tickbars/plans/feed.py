@@ -8,7 +8,7 @@ each query decides what to keep.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.decode import TICK_COLUMNS, with_ticks
@@ -24,6 +24,7 @@ from tickbars.operators.bars import (
 )
 from tickbars.operators.sequence import with_previous
 from tickbars.sources.spread import spread_for_cpu
+from tickbars.sources.workdir import has_checkpoint_dir
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
@@ -148,6 +149,61 @@ def bars_5min(feed: DataFrame) -> DataFrame:
     return bars(feed, 300, FIVE_MINUTE_TAG)
 
 
+# The order of ticks: by event time, then as the broker holds them.
+TICK_ORDER = ["timestamp", *MESSAGE_KEY]
+
+
+def daily_sessions(feed: DataFrame) -> DataFrame:
+    """Open, high, low and close price per symbol and UTC day of event time.
+
+    Ticks need a symbol, a time and a price; NaN is a price above every number.
+    ``Volume`` is null, as the feed has none.
+    """
+    order = F.struct(*TICK_ORDER)
+    days = usable_ticks(feed).groupBy("symbol", utc_day(F.col("timestamp")).cast("string").alias("Date"))
+    return days.agg(
+        F.min_by("rateUsd", order).alias("Open"),
+        F.max("rateUsd").alias("High"),
+        F.min("rateUsd").alias("Low"),
+        F.max_by("rateUsd", order).alias("Close"),
+        F.lit(None).cast("bigint").alias("Volume"),
+    )
+
+
+def outages(feed: DataFrame, longer_than: int, slice_seconds: int = 3600) -> DataFrame:
+    """Stretches of more than ``longer_than`` seconds in which a symbol had no tick.
+
+    Rows: ``symbol, last_ts, next_ts, seconds``. A symbol that is silent at the
+    end of the feed has a row without ``next_ts``, up to the feed's last tick.
+    Every slice of a symbol finds its own gaps, and only its first and last time
+    meet those of other slices, so a busy symbol spreads over many tasks.
+    """
+    if longer_than <= 0:
+        raise ValueError(f"an outage must be longer than a positive number of seconds, got {longer_than!r}")
+    seconds = F.unix_seconds("timestamp")
+    ticks = ticks_of(feed).where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
+    # Event times are whole seconds, so a slice has no more distinct ones than it has seconds.
+    slices = ticks.groupBy("symbol", F.floor(seconds / slice_seconds).alias("slice")).agg(
+        F.array_sort(F.collect_set(seconds)).alias("times")
+    )
+    pairs = F.arrays_zip(F.col("times").alias("last"), F.slice("times", 2, F.size("times")).alias("next"))
+    edges = slices.select(
+        "symbol", "slice", F.element_at("times", 1).alias("first"), F.element_at("times", -1).alias("last"),
+        F.filter(pairs, lambda p: p["next"] - p["last"] > longer_than).alias("inside"),
+    )
+    if has_checkpoint_dir(feed.sparkSession):
+        edges = edges.checkpoint()
+    end = edges.agg(F.max("last")).first()[0]
+    following = F.lead("first").over(Window.partitionBy("symbol").orderBy("slice"))
+    edges = edges.withColumn("next", following)
+    gaps = edges.select("symbol", F.inline(F.concat("inside", F.array(F.struct("last", "next")))))
+    length = F.coalesce("next", F.lit(end)) - F.col("last")
+    return gaps.where(length > longer_than).select(
+        "symbol", F.timestamp_seconds("last").alias("last_ts"), F.timestamp_seconds("next").alias("next_ts"),
+        length.alias("seconds"),
+    )
+
+
 # Arrival-delay bands of the lateness profile: (column, lower bound in seconds);
 # each band ends where the next begins.
 DELAY_BANDS = [("on_time", None), ("within_1min", 1.5), ("within_5min", 60), ("within_1h", 300), ("beyond_1h", 3600)]
@@ -189,6 +245,7 @@ def write_backfill(feed: DataFrame, store_path: str) -> None:
     from tickbars.sources.store import (
         BACKFILL_BARS,
         PRICE_STORE_SCHEMA,
+        clustered,
         new_version,
         read_store,
         write_partitioned,
@@ -196,12 +253,13 @@ def write_backfill(feed: DataFrame, store_path: str) -> None:
 
     spark = feed.sparkSession
     store_path = new_version(store_path)
-    write_partitioned(raw_points_as_store_rows(ticks_of(feed)), store_path, ("interval",), replace=False, complete=False)
+    rows = clustered(raw_points_as_store_rows(ticks_of(feed)))
+    write_partitioned(rows, store_path, ("interval",), replace=False, complete=False)
     points = read_store(spark, store_path, PRICE_STORE_SCHEMA, tags=["0"]).select(
         F.col("start").alias("timestamp"), F.col("averageRate").alias("rateUsd"), "symbol"
     )
     bars_rows = multi_width_bars(points, BACKFILL_BARS)
-    write_partitioned(bars_rows.select(*BAR_COLUMNS), store_path, ("interval",), replace=False)
+    write_partitioned(clustered(bars_rows.select(*BAR_COLUMNS)), store_path, ("interval",), replace=False)
 
 
 def replay_envelopes(feed: DataFrame) -> DataFrame:
@@ -350,6 +408,46 @@ UNION ALL SELECT start, "end", symbol, averageRate, count, max, min, interval FR
 UNION ALL SELECT start, "end", symbol, averageRate, count, max, min, interval FROM ({STREAM_BARS_5MIN_SQL})
 """
 
+_USABLE_SQL = f"""
+SELECT * FROM ({FEED_TICKS_SQL}) WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL
+"""
+
+FEED_DAILY_SESSIONS_SQL = f"""
+SELECT symbol, strftime("timestamp", '%Y-%m-%d') AS Date,
+       arg_min(rateUsd, ("timestamp", topic_partition, msg_offset)) AS Open, max(rateUsd) AS High,
+       min(rateUsd) AS Low, arg_max(rateUsd, ("timestamp", topic_partition, msg_offset)) AS Close,
+       NULL::BIGINT AS Volume
+FROM ({_USABLE_SQL}) WHERE rateUsd IS NOT NULL GROUP BY ALL
+"""
+
+FEED_OUTAGES_SQL = f"""
+WITH t AS (SELECT DISTINCT symbol, "timestamp" AS ts FROM ({_USABLE_SQL})),
+gaps AS (
+  SELECT symbol, ts AS last_ts, lead(ts) OVER (PARTITION BY symbol ORDER BY ts) AS next_ts,
+         max(ts) OVER () AS feed_end
+  FROM t
+)
+SELECT symbol, last_ts, next_ts, (epoch_us(coalesce(next_ts, feed_end)) - epoch_us(last_ts)) // 1000000 AS seconds
+FROM gaps WHERE seconds > 600
+"""
+
+LIVE_PRICE_BOARD_SQL = f"""
+SELECT symbol, max("timestamp") AS "timestamp",
+       arg_max(rateUsd, ("timestamp", topic_partition, msg_offset)) AS rateUsd
+FROM ({_USABLE_SQL}) WHERE rateUsd IS NOT NULL GROUP BY symbol
+"""
+
+# What the charts of every symbol show after the live job read the feed as one micro-batch.
+PRICE_STORE_LIVE_CHARTS_SQL = f"""
+SELECT symbol, '0' AS resolution, symbol AS name, start AS ts, averageRate AS value
+FROM ({RAW_POINTS_SQL}) WHERE symbol IS NOT NULL
+UNION ALL
+SELECT b.symbol, b.interval, m.name, b.start, m.value
+FROM (SELECT * FROM ({STREAM_BARS_1MIN_SQL}) UNION ALL SELECT * FROM ({STREAM_BARS_5MIN_SQL})) b,
+LATERAL (VALUES ('Avg', b.averageRate), ('Max', b.max), ('Min', b.min)) m(name, value)
+WHERE b.symbol IS NOT NULL
+"""
+
 FEED_LATENESS_PROFILE_SQL = f"""
 SELECT symbol, count(*) AS ticks,
        count(*) FILTER (WHERE d < 1500000) AS on_time,

@@ -92,6 +92,23 @@ def panels_all(store: DataFrame, tag: str = ONE_MINUTE_TAG) -> DataFrame:
     return measure_points(rows, "start", BAR_MEASURES, keep=["symbol"])
 
 
+def charts_all(store: DataFrame) -> DataFrame:
+    """Every price chart of every symbol, from one scan: ``symbol, resolution, name, ts, value``.
+
+    Raw prices are a series named after the symbol, bars the series ``Avg``, ``Max`` and ``Min``.
+    """
+    def point(name, value):
+        return F.struct(name.alias("name"), F.col(value).alias("value"))
+
+    raw = F.array(point(F.col("symbol"), "averageRate"))
+    bar = F.array(*(point(F.lit(label), column) for label, column in BAR_MEASURES))
+    points = F.when(F.col("interval") == RAW_TAG, raw).otherwise(bar)
+    shown = store.where(F.col("symbol").isNotNull() & F.col("interval").isin(RAW_TAG, ONE_MINUTE_TAG, FIVE_MINUTE_TAG))
+    return shown.select("symbol", F.col("interval").alias("resolution"), F.col("start").alias("ts"), F.inline(points)).select(
+        "symbol", "resolution", "name", "ts", "value"
+    )
+
+
 def compact(store: DataFrame) -> DataFrame:
     """One row per set of copies (rows equal except ``_id``), keeping the smallest ``_id``.
 

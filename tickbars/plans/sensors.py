@@ -268,3 +268,8 @@ SELECT name AS target,
          AS datapoints
 FROM ({SENSOR_COMPARE_SQL}) GROUP BY name
 """
+
+READINGS_TABLE_PANEL_SQL = """
+SELECT * FROM (SELECT * FROM sensor_value UNION ALL BY NAME SELECT * FROM trend_value)
+WHERE ts >= TIMESTAMP '2026-03-03 00:00:00' AND ts < TIMESTAMP '2026-03-04 00:00:00'
+"""

@@ -67,14 +67,16 @@ ROLLUP_EXPORT_COLUMNS = ["symbol", "start", "end", "avg", "High", "Low", "interv
 
 
 def write_store(sessions: DataFrame, store_path: str, days: int = 29) -> DataFrame:
-    """Write daily and rollup rows to the session store, replacing their partitions.
+    """Write daily and rollup rows to the session store as a new version of it.
+
+    Readers take the last complete version, so no row of an earlier run stays.
 
     Returns the store as read back, so later steps reuse the written rows
     instead of recomputing them from the input.
     """
-    from tickbars.sources.store import SESSION_STORE_SCHEMA, read_store, write_partitioned
+    from tickbars.sources.store import SESSION_STORE_SCHEMA, new_version, read_store, write_partitioned
 
-    write_partitioned(store_rows(sessions, days), store_path, ("interval",))
+    write_partitioned(store_rows(sessions, days), new_version(store_path), ("interval",), replace=False)
     return read_store(sessions.sparkSession, store_path, SESSION_STORE_SCHEMA)
 
 

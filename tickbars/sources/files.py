@@ -32,20 +32,23 @@ def read_csv(
 
 
 def read_session_exports(spark: SparkSession, path: str, symbol_from_file: bool = True) -> DataFrame:
-    """Session CSV files; each file's base name becomes its ``symbol``.
+    """Session CSV files; each file's base name becomes its ``symbol``, unless they have such a column.
 
     The columns of :data:`SESSION_CSV_SCHEMA` are found by their names in the
     header, in any order and among others; a missing one is an error, and so
     are files of one folder with different headers. ``Date`` stays text, parsed
     later by the session job.
     """
-    df = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    df = spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
     fields = StructType.fromDDL(SESSION_CSV_SCHEMA)
     missing = [f.name for f in fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"session export {path} has no column {', '.join(missing)}")
     columns = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields]
-    if symbol_from_file:
+    if "symbol" in df.columns:
+        # CSV can't tell an empty text from a null, and exported sessions have no null symbol.
+        columns.insert(0, F.coalesce("symbol", F.lit("")).alias("symbol"))
+    elif symbol_from_file:
         columns.insert(0, F.regexp_extract("_metadata.file_name", r"^(.*?)(\.csv)?$", 1).alias("symbol"))
     return df.select(*columns)
 
@@ -53,3 +56,9 @@ def read_session_exports(spark: SparkSession, path: str, symbol_from_file: bool
 def export_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with header-less CSV files of ``df``."""
     df.write.mode("overwrite").option("header", False).csv(path)
+
+
+def export_sessions(sessions: DataFrame, path: str) -> None:
+    """Write sessions as CSV with a header, for :func:`read_session_exports`; blanks in symbols stay."""
+    writer = sessions.write.option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)

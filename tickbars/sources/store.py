@@ -1,9 +1,10 @@
 """The price store and the session store: tables partitioned by resolution.
 
 Raw points and bars share one table, told apart by the ``interval`` tag, so
-a chart reading one resolution prunes every other partition. Writes replace
-only the partitions they produce (dynamic partition overwrite), so rerunning
-a job leaves the store as one run does instead of appending copies.
+a chart reading one resolution prunes every other partition. Within one, the
+rows of a symbol and an hour share a file, so a chart of one symbol skips most
+files' row groups. Whole rewrites are new versions of a store, of which readers
+take the last complete one.
 """
 
 from __future__ import annotations
@@ -65,6 +66,22 @@ def write_partitioned(
     writer.save(path)
 
 
+def clustered(rows: DataFrame) -> DataFrame:
+    """Price store rows with those of one symbol and hour in one partition, to be written together.
+
+    A busy symbol still spreads over as many partitions as it has hours. In a
+    batch, rows are sorted too, so that each row group holds few symbols.
+    """
+    dealt = rows.repartition(F.col("symbol"), F.date_trunc("hour", "start"))
+    return dealt if rows.isStreaming else dealt.sortWithinPartitions("interval", "symbol", "start")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder in any file system that Spark reads, if it isn't there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def _matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern finds in any file system that Spark reads."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -1,10 +1,11 @@
 """The live ingest job: decoded ticks to raw points and bars in one store.
 
-Three streaming queries share the decoded feed: raw points (stateless),
-one-minute bars with a one-minute watermark and five-minute bars with a
-five-minute watermark. Bars use append mode, so each bar is written once,
-when the watermark passes its end; ticks arriving for a closed bar are
-dropped by Spark and counted in the query's progress.
+One streaming query decodes the feed and appends every tick as a raw point.
+The raw points are the log from which the bars are made: one-minute bars with
+a one-minute watermark and five-minute bars with a five-minute watermark. Bars
+use append mode, so each bar is written once, when the watermark passes its
+end; ticks arriving for a closed bar are dropped by Spark and counted in the
+query's progress.
 
 Each output is a Parquet file sink under ``<store>/interval=<tag>`` with its
 own checkpoint. The file sink's commit log makes every micro-batch
@@ -31,9 +32,10 @@ from tickbars.operators.bars import (
     raw_points_as_store_rows,
     window_bars,
 )
+from tickbars.plans.prices import charts_all
 from tickbars.sources.catalog import table_path
 from tickbars.sources.feed import archived_feed_stream, kafka_feed_stream
-from tickbars.sources.store import PRICE_STORE_SCHEMA, read_store
+from tickbars.sources.store import PRICE_STORE_SCHEMA, clustered, make_folder, read_store
 from tickbars.sources.workdir import fresh_dir
 
 # (tag, width in seconds, lateness allowance in seconds) of the streamed bars.
@@ -79,7 +81,7 @@ def _sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str) -
 def start_raw_points(ticks: DataFrame, store: str, checkpoints: str, trigger: dict = AVAILABLE_NOW,
                      name: str = "raw_points") -> StreamingQuery:
     """Append every tick as a raw point (tag ``0``) to the store."""
-    return _sink(raw_points_as_store_rows(ticks), f"{store}/interval={RAW_TAG}",
+    return _sink(clustered(raw_points_as_store_rows(ticks)), f"{store}/interval={RAW_TAG}",
                  f"{checkpoints}/{RAW_TAG}", trigger, name)
 
 
@@ -103,10 +105,22 @@ def state_partitions(spark: SparkSession, n: int | None):
 def start_bars(ticks: DataFrame, tag: str, width_seconds: int, delay_seconds: int, store: str,
                checkpoints: str, trigger: dict = AVAILABLE_NOW, name: str | None = None) -> StreamingQuery:
     """Append closed bars of one width to the store."""
-    bars = streamed_bars(ticks, width_seconds, tag, delay_seconds)
+    bars = clustered(streamed_bars(ticks, width_seconds, tag, delay_seconds))
     return _sink(bars, f"{store}/interval={tag}", f"{checkpoints}/{tag}", trigger, name or f"bars_{tag}")
 
 
+def logged_ticks(spark: SparkSession, store: str, max_files: int | None = None) -> DataFrame:
+    """The ticks that the live job has stored as raw points, as a stream: each committed one once.
+
+    ``max_files`` limits the files, oldest first, that one micro-batch takes.
+    """
+    reader = spark.readStream.schema(PRICE_STORE_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    points = reader.parquet(f"{store}/interval={RAW_TAG}")
+    return points.select("symbol", F.col("averageRate").alias("rateUsd"), F.col("start").alias("timestamp"))
+
+
 def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
     """Wait until every query ends; if one fails, stop the others and raise its error."""
     try:
@@ -123,25 +137,32 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
         for q in queries:
             if q.isActive:
                 q.stop()
+        # Otherwise the failure would end later waits of the session too.
+        spark.streams.resetTerminated()
         raise
 
 
 def run_ingest(spark: SparkSession, open_feed: Callable[[], DataFrame], store: str, checkpoints: str,
                trigger: dict = AVAILABLE_NOW, spread: int | None = None,
                specs: Sequence[tuple[str, int, int]] = BAR_SPECS,
-               partitions: int | None = None) -> list[StreamingQuery]:
+               partitions: int | None = None, max_log_files: int | None = None) -> list[StreamingQuery]:
     """Run raw points and every bar width together into one store and wait for them.
 
     ``specs`` lists ``(tag, width seconds, lateness allowance seconds)`` per
-    bar resolution. ``open_feed`` returns a fresh feed stream; each query
-    reads the feed on its own, as separate streaming queries must.
+    bar resolution. ``open_feed`` returns the feed as a stream. Only the query
+    for raw points reads and decodes it; bars are made from the points it
+    commits, so a restart of any query neither loses nor repeats a tick.
+    ``max_log_files`` limits how much of them one micro-batch of bars takes.
     """
+    make_folder(spark, f"{store}/interval={RAW_TAG}")
     queries = [start_raw_points(stream_ticks(open_feed(), spread), store, checkpoints, trigger)]
+    if trigger.get("availableNow") or trigger.get("once"):
+        # These triggers read what is there at the start, so the points must be.
+        await_all(spark, queries)
     with state_partitions(spark, partitions):
         for tag, width, delay in specs:
-            queries.append(
-                start_bars(stream_ticks(open_feed(), spread), tag, width, delay, store, checkpoints, trigger)
-            )
+            ticks = logged_ticks(spark, store, max_log_files)
+            queries.append(start_bars(ticks, tag, width, delay, store, checkpoints, trigger))
     await_all(spark, queries)
     return queries
 
@@ -254,6 +275,11 @@ def tick_stream_ingest(spark: SparkSession, root: str, store: str | None = None,
     return read_store(spark, store, PRICE_STORE_SCHEMA)
 
 
+def price_store_live_charts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the live job over the archived feed and draw every symbol's charts from its store."""
+    return charts_all(tick_stream_ingest(spark, root))
+
+
 def stream_raw_points(spark: SparkSession, root: str) -> DataFrame:
     """Stream every tick to the store as a raw point; return what was stored."""
     work = fresh_dir(spark, "stream-raw")
@@ -283,17 +309,6 @@ def stream_bars_5min(spark: SparkSession, root: str) -> DataFrame:
     return _stream_bars(spark, root, FIVE_MINUTE_TAG, 300, 300)
 
 
-def stream_late_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Per bar width, the closed bars that lost ticks behind the watermark, and how many."""
-    from tickbars.plans.feed import ticks_of
-    from tickbars.sources.catalog import read_table
-
-    work = fresh_dir(spark, "late-ticks")
-    batch = ticks_of(read_table(spark, root, "feed_records"))
-    return late_tick_report(spark, _archive(spark, root), batch, f"{work}/store", f"{work}/checkpoints",
-                            spread=_cores(spark), partitions=_cores(spark))
-
-
 def decode_line_stream(spark: SparkSession, path: str, output: str, checkpoint: str,
                        trigger: dict = AVAILABLE_NOW) -> DataFrame:
     """Decode a text feed (one payload per line) as a stream into ``output``; return the ticks.
