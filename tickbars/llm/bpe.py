@@ -1,49 +1,161 @@
 """Byte-pair encoding and decoding through a table of distinct words.
 
-The words of all texts, each with the space before it, are collected in one table, each is encoded once, and its ids are joined back to every
-position at which it occurs. Decoding looks ids up in the vocabulary, whose size is fixed and which every task holds.
+The texts of a task are cut into words, each with the space before it, and kept
+as numbers of the distinct words of a block. These words are dealt into buckets
+by their hash. A bucket gathers its words from all blocks, encodes each distinct
+one once, and sends the ids back to the blocks, where they take the place of the
+words' numbers. Everything that travels is packed: one row per block for its
+texts, and one per block and bucket for words and for their ids.
+
+Decoding looks ids up in the vocabulary, whose size is fixed and which every task holds.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tickbars.llm.blocks import block_words, number_words, with_word_values
 from tickbars.llm.encoder import ID_BYTES, text_encoder
-from tickbars.llm.texts import map_rows
+from tickbars.llm.texts import map_rows, stored, text_slices, to_batches
 
+# A block ends when its texts hold this many words.
+BLOCK_WORDS = 1 << 22
+BLOCKS = "block long, doc_ids array<long>, lengths binary, numbers binary, places binary, bucket int, words binary"
 
-def encode_by_word(docs: DataFrame, tokenizer: str, name: str = "bpe") -> tuple[DataFrame, DataFrame]:
-    """Blocks of ``doc_id, text`` and the ids of each of their words.
 
-    A null text has no words.
-    """
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, compressed: their first bytes together, then their second, and so on."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, ID_BYTES).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(content: bytes) -> np.ndarray:
+    """The numbers that :func:`packed` was given."""
+    size = int.from_bytes(content[:8], "little")
+    planes = pa.decompress(content[8:], size * ID_BYTES, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(ID_BYTES, -1).T).view("<u4").ravel()
 
-    def cut():
-        return text_encoder(tokenizer).number_chunks
 
-    def encode():
-        ids = text_encoder(tokenizer).ids_of_chunk
-        return lambda word: [(word, ids(word.decode()))]
+def escaped(word: str) -> str:
+    """A word without zero characters, which separate words; :func:`unescaped` undoes it."""
+    return word.replace("\x01", "\x01\x02").replace("\0", "\x01\x01") if "\x01" in word or "\0" in word else word
 
-    blocks = number_words(docs.select("doc_id", "text", F.lit(False).alias("marked")), cut, name)
-    words = block_words(blocks).select("block", "number", "word")
-    table = map_rows(words.select("word").distinct(), encode, "word binary, ids binary")
-    return blocks, words.join(table, "word").select("block", "number", "ids")
 
+def unescaped(word: str) -> str:
+    return word.replace("\x01\x01", "\0").replace("\x01\x02", "\x01") if "\x01" in word else word
 
-def encoded_documents(blocks: DataFrame, word_ids: DataFrame) -> DataFrame:
-    """``doc_id, ids``: each document's token ids, little-endian unsigned 32-bit."""
 
-    def apply(docs: list[tuple], columns: list[pa.Array]) -> list[tuple]:
-        ids = columns[0].to_pylist() if columns else []
-        return [(doc_id, b"".join(map(ids.__getitem__, numbers.tolist()))) for doc_id, _, numbers in docs]
+def number_words(docs: DataFrame, tokenizer: str, buckets: int, name: str) -> DataFrame:
+    """Write ``doc_id, text`` as blocks and read them back.
 
-    return with_word_values(blocks, word_ids, apply, "doc_id long, ids binary")
+    A block has a row for its texts: their ids, their ``lengths`` in words, the
+    ``numbers`` of all words and the bucket (``places``) of each distinct word.
+    For each bucket it has a row with the distinct ``words`` in it, which end with a zero byte.
+    """
+    out = to_arrow_schema(StructType.fromDDL(BLOCKS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        cut = text_encoder(tokenizer).number_chunks
+        block = TaskContext.get().partitionId() << 32
+        known: dict[str, int] = {}
+        doc_ids, lengths, numbers = [], [], []
+
+        def close() -> Iterator[pa.RecordBatch]:
+            words = np.array(list(map(escaped, known)), object)
+            places = np.fromiter((xxhash.xxh32_intdigest(w) % buckets for w in words), np.uint32, len(words))
+            order = np.argsort(places, kind="stable")
+            found = [np.concatenate([np.zeros(0, np.uint32), *parts]) for parts in (lengths, numbers)]
+            rows = [(block, doc_ids, packed(found[0]), packed(found[1]), packed(places), None, None)]
+            filled, starts = np.unique(places[order], return_index=True)
+            for bucket, part in zip(filled.tolist(), np.split(words[order], starts[1:])):
+                if len(part):
+                    joined = "\0".join(part) + "\0"
+                    rows.append((block, None, None, None, None, bucket, joined.encode()))
+            yield from to_batches(rows, out)
+
+        for batch in batches:
+            for part in text_slices(batch):
+                found, texts = cut(part.column("text"))
+                own = np.fromiter((known.setdefault(w, len(known)) for w in found), np.uint32, len(found))
+                doc_ids += part.column("doc_id").to_pylist()
+                lengths.append(np.fromiter(map(len, texts), np.uint32, len(texts)))
+                numbers.append(own[np.concatenate(texts)])
+                if sum(map(len, numbers)) >= BLOCK_WORDS:
+                    yield from close()
+                    known, block, doc_ids, lengths, numbers = {}, block + 1, [], [], []
+        if doc_ids:
+            yield from close()
+
+    return stored(docs.select("doc_id", "text").mapInArrow(run, BLOCKS), name)
+
+
+def encode_buckets(blocks: DataFrame, tokenizer: str) -> DataFrame:
+    """``home, bucket, counts, ids``: how many ids each word of a block and bucket has, and all these ids.
+
+    Each distinct word of a bucket is encoded once, whatever number of blocks has it.
+    """
+    schema = "home long, bucket int, counts binary, ids binary"
+    out = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(found: pa.Table) -> pa.Table:
+        encode, known = text_encoder(tokenizer).ids_of_chunk, {}
+        rows = []
+        for block, bucket, words in zip(*(found[c].to_pylist() for c in ("block", "bucket", "words"))):
+            ids = []
+            for word in words.decode().split("\0")[:-1]:
+                if word not in known:
+                    known[word] = encode(unescaped(word))
+                ids.append(known[word])
+            counts = np.fromiter(map(len, ids), np.uint32, len(ids)) // ID_BYTES
+            rows.append((block, bucket, packed(counts), packed(np.frombuffer(b"".join(ids), "<u4"))))
+        return pa.Table.from_batches(to_batches(rows, out), out)
+
+    words = blocks.where(F.col("words").isNotNull()).select("block", "bucket", "words")
+    return words.groupBy("bucket").applyInArrow(run, schema)
+
+
+def encode_by_word(docs: DataFrame, tokenizer: str, name: str = "bpe") -> DataFrame:
+    """``doc_id, ids`` of ``doc_id, text``: token ids as little-endian unsigned 32-bit integers.
+
+    A null text has no ids. Every row is encoded, also if it repeats an id.
+    """
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = number_words(docs, tokenizer, buckets, name)
+    schema = "doc_id long, ids binary"
+    out = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        parts = []
+        found = found.sort_by("bucket")
+        counts = np.concatenate([np.zeros(0, np.uint32), *map(unpacked, found["counts"].to_pylist())]).astype(np.int64)
+        ids = np.concatenate([np.zeros(0, np.uint32), *map(unpacked, found["ids"].to_pylist())])
+        row = texts.to_pylist()[0]
+        lengths, numbers, places = (unpacked(row[c]) for c in ("lengths", "numbers", "places"))
+        # The ids are in the order of buckets; the words of a bucket in that of their numbers.
+        order = np.argsort(places, kind="stable")
+        starts, sizes = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+        starts[order], sizes[order] = np.cumsum(counts) - counts, counts
+        ends = np.cumsum(lengths)
+        for doc_id, start, end in zip(row["doc_ids"], (ends - lengths).tolist(), ends.tolist()):
+            words = numbers[start:end]
+            many = sizes[words]
+            # Each word's ids follow each other from its start.
+            at = np.repeat(starts[words] - (np.cumsum(many) - many), many) + np.arange(many.sum())
+            parts.append((doc_id, ids[at].tobytes()))
+        return pa.Table.from_batches(to_batches(parts, out), out)
+
+    texts = blocks.where(F.col("numbers").isNotNull()).select("block", "doc_ids", "lengths", "numbers", "places")
+    return texts.groupBy("block").cogroup(encode_buckets(blocks, tokenizer).groupBy("home")).applyInArrow(run, schema)
 
 
 def decode_ids(ids: bytes, vocabulary: list[bytes]) -> str:

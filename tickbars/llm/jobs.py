@@ -59,8 +59,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document by its distinct words and decode it again."""
     tokenizer = tokenizer_file()
-    blocks, word_ids = bpe.encode_by_word(read_table(spark, root, "documents"), tokenizer)
-    return bpe.round_trip_digests(bpe.encoded_documents(blocks, word_ids), tokenizer)
+    return bpe.round_trip_digests(bpe.encode_by_word(read_table(spark, root, "documents"), tokenizer), tokenizer)
 
 
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
