@@ -162,6 +162,6 @@ class TextEncoder:
 
 
 @lru_cache(2)
-def text_encoder(content: str) -> TextEncoder:
+def text_encoder(content: str, recent: int = 1 << 19) -> TextEncoder:
     """One encoder per Python worker, so that tasks share its recent chunks."""
-    return TextEncoder(content)
+    return TextEncoder(content, recent)
