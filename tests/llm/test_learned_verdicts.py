@@ -6,8 +6,9 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickbars.llm import jobs
+from tickbars.llm import jobs, quality_rules
 
 from test_text_operators import LABELS, SCHEMA
 
@@ -52,3 +53,17 @@ def test_quality_of_held_out_texts(spark, corpus):
     assert all(r["predicted"] == (r["score"] >= 0.3) and 0 <= r["score"] <= 1 for r in found.values())
     right = [found[i]["predicted"] == quality[i] for i in held_out if i in quality]
     assert sum(right) >= 0.95 * len(right)
+
+
+def test_rules_learn_from_a_bounded_sample(spark, monkeypatch):
+    """However many rows are labelled, the driver gets no more than the limit."""
+    texts = spark.range(3000).selectExpr("id AS doc_id", "repeat(concat('word', id % 7, ' other text '), 40) AS text")
+    stats = quality_rules.text_statistics(texts.withColumn("text", F.concat("text", F.expr("uuid()"))))
+    stats = stats.withColumn("n_repeat_words", F.lit(0).cast("long"))
+    labels = spark.range(3000).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS quality")
+    seen = []
+    monkeypatch.setattr(quality_rules, "learn_rules", lambda values, poor: seen.append((len(values), poor.mean())) or [])
+    quality_rules.learn_verdict(stats, labels, most_labels=1000)
+    quality_rules.learn_verdict(stats, labels, most_labels=3000)
+    assert 800 < seen[0][0] <= 1000 and seen[1][0] == 3000
+    assert 0.4 < seen[0][1] < 0.6

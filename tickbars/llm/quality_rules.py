@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.texts import annotate, words
+from tickbars.llm.texts import annotate, stored, words
 
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\f\r"
@@ -178,13 +178,15 @@ def learn_verdict(stats: DataFrame, labels: DataFrame, most_labels: int = 20_000
     ``doc_id, quality``; rows without a quality are left out.
     """
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
-    sample = (
-        stats.where(~fails_base())
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(most_labels)
-        .select("quality", *(c.alias(n) for n, c in shares().items()))
-        .toPandas()
+    labelled = stats.where(~fails_base()).join(known, "doc_id").select(
+        "quality", F.xxhash64("doc_id").alias("order"), *(c.alias(n) for n, c in shares().items())
     )
+    labelled = stored(labelled, "labelled")
+    found = labelled.count()
+    if found > most_labels:
+        # The share of hashes that gives a tenth less, so that chance does not exceed the limit.
+        share = int(0.9 * most_labels / found * (1 << 53))
+        labelled = labelled.where(F.shiftrightunsigned("order", 11) < share)
+    sample = labelled.toPandas().sort_values("order", ignore_index=True).drop(columns="order")
     rules = learn_rules(sample.drop(columns="quality"), (sample["quality"] == 0).to_numpy())
     return ~fails_base() & verdict(rules)
