@@ -53,21 +53,28 @@ def test_auto_buckets_rank_within_slices(spark, sf0001):
     assert "hashpartitioning(_slice" in plan, plan
 
 
-def test_dashboard_range_join_keys_on_time_bins(spark, sf0001):
+def test_dashboard_range_joins_key_on_time(spark, sf0001):
+    """Joins of requests with readings or prices use a slot of time besides the tags."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
+        from tickbars.operators.summaries import opened, time_summaries
         from tickbars.plans import dashboard
         from tickbars.sources.catalog import read_table
 
-        requests = read_table(spark, sf0001, "panel_requests")
-        targets = dashboard._running_targets(requests)
-        plan = _plan(dashboard._select_readings(targets, read_table(spark, sf0001, "sensor_value"), "sensor_value"))
+        targets = dashboard._running_targets(read_table(spark, sf0001, "panel_requests"))
+        prices = _plan(dashboard._price_points(targets, read_table(spark, sf0001, "coin_values")))
+        tags = {"host_name": "host", "sensor_type": "kind", "sensor_name": "probe"}
+        asked = "struct<low:bigint, high:bigint, buckets:bigint, host:string, kind:string, probe:string>"
+        pieces = spark.createDataFrame([], f"t {asked}, slot bigint, before bigint, total bigint")
+        width, times = time_summaries(read_table(spark, sf0001, "sensor_value"), list(tags), "sensor_value")[-1]
+        readings = _plan(opened(pieces, times, width, tags, "sensor_name"))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    joins = [line for line in plan.split("\n") if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
-    assert any("_bin" in line and "host_name" in line for line in joins), plan
+    for plan, slot, tag in ((prices, "_bin", "symbol"), (readings, "parent", "host_name")):
+        joins = [line for line in plan.split("\n") if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+        assert any(slot in line and tag in line for line in joins), plan
 
 
 def test_feed_lookback_windows_by_chunk(spark, sf0001):
