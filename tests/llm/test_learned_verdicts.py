@@ -8,6 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickbars.llm import jobs, quality_rules
 
 from test_text_operators import LABELS, SCHEMA
@@ -67,3 +68,16 @@ def test_rules_learn_from_a_bounded_sample(spark, monkeypatch):
     quality_rules.learn_verdict(stats, labels, most_labels=3000)
     assert 800 < seen[0][0] <= 1000 and seen[1][0] == 3000
     assert 0.4 < seen[0][1] < 0.6
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, corpus):
+    """Columns named like those that the stages add keep their values."""
+    folder, *_ = corpus
+    names = ["row", "row_", "found", "found_", "counts", "counts_", "number", "n_words", "a.b"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumns({name: F.col("doc_id") + at for at, name in enumerate(names)})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[name] == r["doc_id"] + at for r in rows for at, name in enumerate(names))
