@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from tickbars.__main__ import main
+from tickbars.sources.store import PRICE_STORE_SCHEMA, read_store, write_partitioned
 
 
 def test_session_batch_needs_an_export_path(capsys, scratch_dir):
@@ -34,6 +36,13 @@ def test_session_batch_reads_one_csv_per_instrument(spark, scratch_dir):
     assert spark.read.csv(os.path.join(out, "rollup")).count() == 2
 
 
+def test_repair_puts_missing_bars_in_the_store(spark, scratch_dir):
+    point = spark.createDataFrame([(dt.datetime(2024, 1, 1), None, "A", 2.0, None, None, None, "0")], PRICE_STORE_SCHEMA)
+    write_partitioned(point, scratch_dir)
+    assert main(["repair", scratch_dir]) == 0
+    assert sorted(r["interval"] for r in read_store(spark, scratch_dir, PRICE_STORE_SCHEMA).collect()) == ["0", "1mn", "5mn"]
+
+
 def test_word_count_cli(spark, scratch_dir):
     src = os.path.join(scratch_dir, "log.txt")
     # Made-up purchase log lines.

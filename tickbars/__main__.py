@@ -3,6 +3,7 @@
     python -m tickbars session-batch EXPORTS --store STORE --exports OUT
     python -m tickbars word-count INPUT OUTPUT
     python -m tickbars backfill FEED STORE
+    python -m tickbars repair STORE
     python -m tickbars replay FEED (--out DIR | --topic T --bootstrap-servers HOSTS)
     python -m tickbars ingest --bootstrap-servers HOSTS --topic T --store STORE --checkpoints CK
 
@@ -57,6 +58,14 @@ def _backfill(args) -> int:
     return 0
 
 
+def _repair(args) -> int:
+    from tickbars.plans.prices import write_repaired
+    from tickbars.sources.store import PRICE_STORE_SCHEMA, read_store
+
+    write_repaired(read_store(_session("repair"), args.store, PRICE_STORE_SCHEMA), args.store)
+    return 0
+
+
 def _replay(args) -> int:
     from tickbars.plans.feed import replay_envelopes
     from tickbars.sources.catalog import SCHEMAS
@@ -99,6 +108,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("store")
     p.set_defaults(run=_backfill)
 
+    p = sub.add_parser("repair", help="rebuild the bars of a price store from its raw points")
+    p.add_argument("store")
+    p.set_defaults(run=_repair)
+
     p = sub.add_parser("replay", help="re-publish decoded ticks as clean envelopes")
     p.add_argument("feed")
     p.add_argument("--out", default="")

@@ -17,13 +17,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.plans import correlations as correlation_plans
 from tickbars.plans import dashboard as dashboard_plans
 from tickbars.plans import feed as feed_plans
 from tickbars.plans import prices as price_plans
+from tickbars.plans import probes as probe_plans
 from tickbars.plans import sensors as sensor_plans
 from tickbars.plans import sessions as session_plans
 from tickbars.plans import words as word_plans
-from tickbars.sources.catalog import read_table, table_path
+from tickbars.sources.catalog import read_table, schema_of, table_path
 from tickbars.functions.timefns import utc_day
 from tickbars.operators.options import pair_options, scalar_options
 from tickbars.operators.series import combine_targets, superset_table
@@ -150,6 +152,12 @@ def feed_outages(spark: SparkSession, root: str, longer_than: int = 600) -> Data
     return feed_plans.outages(_feed(spark, root), longer_than)
 
 
+def price_correlations(spark: SparkSession, root: str, width_seconds: int = 3600) -> DataFrame:
+    """How closely the price changes of every two symbols go together, hourly by default."""
+    bars = feed_plans.bars(_feed(spark, root), width_seconds, "change")
+    return correlation_plans.correlations(correlation_plans.price_changes(bars))
+
+
 # --- daily sessions -----------------------------------------------------------
 
 
@@ -307,6 +315,21 @@ def sensor_downsample_all(spark: SparkSession, root: str, output_path: str | Non
     return back.select("host_name", "sensor_type", "ts", "value")
 
 
+def sensor_trend_build(spark: SparkSession, root: str, output_path: str | None = None) -> DataFrame:
+    """The trend collection computed from the readings: every probe's rate of change over the last hour.
+
+    It is written as a new version of ``output_path`` in the form that the trend charts read.
+    """
+    output_path = new_version(output_path or fresh_dir(spark, "trends"))
+    probe_plans.trends(_sensors(spark, root)).write.parquet(output_path)
+    return spark.read.schema(schema_of("trend_value")).parquet(output_path).drop("_id")
+
+
+def sensor_spikes(spark: SparkSession, root: str, span_seconds: int = 3600, factor: float = 4.4478) -> DataFrame:
+    """Faulty readings that stand out from what their probe gave around the same time."""
+    return probe_plans.spikes(_sensors(spark, root), span_seconds, factor)
+
+
 def trend_status_band(spark: SparkSession, root: str) -> DataFrame:
     """Each trend reading marked critical when falling, ok when rising."""
     return sensor_plans.trend_status_band(_trends(spark, root))
@@ -373,6 +396,16 @@ def price_store_compact(spark: SparkSession, root: str, output_path: str | None
     return back.select(*price_plans.STORE_COLUMNS)
 
 
+def price_store_repair(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """The price store with its bars rebuilt from its raw points, so that ticks dropped as late count.
+
+    It becomes the new version of the store at ``store_path``.
+    """
+    store_path = store_path or fresh_dir(spark, "price-store-repair")
+    price_plans.write_repaired(_store(spark, root), store_path)
+    return read_store(spark, store_path, PRICE_STORE_SCHEMA)
+
+
 def price_series_assembled(spark: SparkSession, root: str, symbol: str = SYMBOL) -> DataFrame:
     """One symbol's one-minute chart points as (ms, value) arrays per series."""
     points = price_plans.panels_all(_store(spark, root).where(F.col("symbol") == symbol))

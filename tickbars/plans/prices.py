@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.labels import price_band
-from tickbars.operators.bars import FIVE_MINUTE_TAG, ONE_MINUTE_TAG, RAW_TAG, window_bars
+from tickbars.operators.bars import BAR_COLUMNS, FIVE_MINUTE_TAG, ONE_MINUTE_TAG, RAW_TAG, multi_width_bars, window_bars
 from tickbars.operators.series import assemble_series, measure_points
+from tickbars.sources.store import BACKFILL_BARS, clustered, new_version, write_partitioned
 
 STORE_COLUMNS = ["_id", "start", "end", "symbol", "averageRate", "count", "max", "min", "interval"]
 
@@ -132,8 +133,6 @@ def compact_table(table: str, new_location: str, spark=None) -> DataFrame:
     """
     from pyspark.sql import SparkSession
 
-    from tickbars.sources.store import write_partitioned
-
     spark = spark or SparkSession.getActiveSession()
     write_partitioned(compact(spark.table(table)), new_location, ("interval",))
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
@@ -158,6 +157,35 @@ def rebar(store: DataFrame, width_seconds: int = 60, tag: str = ONE_MINUTE_TAG)
     return window_bars(points, width_seconds, tag, time_col="start", price_col="averageRate")
 
 
+def repaired(store: DataFrame) -> DataFrame:
+    """The store's rows with one- and five-minute bars rebuilt from its raw points.
+
+    A rebuilt bar takes the place of all stored ones of its width, symbol and
+    start, or is added. Bars without a raw point stay, since their points may
+    be gone; so do copies. Symbols compare exactly, and a null one matches a null one.
+    """
+    rows = store.select(*BAR_COLUMNS)
+    bars = multi_width_bars(rows.where(F.col("interval") == RAW_TAG), BACKFILL_BARS, time_col="start", price_col="averageRate")
+    made = bars.select(*(F.col(c).alias(f"made_{c}") for c in ("interval", "symbol", "start")))
+    replaced = (
+        (F.col("interval") == F.col("made_interval"))
+        & F.col("symbol").eqNullSafe(F.col("made_symbol"))
+        & (F.col("start") == F.col("made_start"))
+    )
+    widths = F.col("interval").isin([tag for _, tag in BACKFILL_BARS])
+    kept = rows.where(widths).join(made, replaced, "left_anti")
+    return rows.where(~widths).unionByName(kept).unionByName(bars)
+
+
+def write_repaired(store: DataFrame, path: str) -> None:
+    """Put the repaired rows of a price store in its place at ``path``.
+
+    They are a new version, which readers take once it is complete. Until then
+    they read the old rows, also if the repair fails.
+    """
+    write_partitioned(clustered(repaired(store)), new_version(path), ("interval",), replace=False)
+
+
 def bar_audit(store: DataFrame) -> DataFrame:
     """Stored one-minute bars against bars rebuilt from raw points, per symbol and minute.
 
@@ -239,6 +267,18 @@ SELECT time_bucket(INTERVAL '1 minute', start, TIMESTAMP '1970-01-01') AS start,
 FROM coin_values WHERE interval = '0' AND start IS NOT NULL GROUP BY 1, symbol
 """
 
+_REBUILT_SQL = f"""
+{STORE_REBAR_1MIN_SQL}
+UNION ALL {STORE_REBAR_1MIN_SQL.replace("1 minute", "5 minutes").replace("1mn", "5mn")}
+"""
+
+PRICE_STORE_REPAIR_SQL = f"""
+WITH rebuilt AS ({_REBUILT_SQL})
+SELECT * FROM rebuilt UNION ALL
+SELECT start, "end", symbol, averageRate, count, max, min, interval FROM coin_values c WHERE NOT EXISTS (
+  FROM rebuilt r WHERE r.interval = c.interval AND r.start = c.start AND r.symbol IS NOT DISTINCT FROM c.symbol)
+"""
+
 STORE_BAR_AUDIT_SQL = f"""
 WITH stored AS (
   SELECT symbol, start, count(*) AS stored_rows, max(count) AS stored_count
