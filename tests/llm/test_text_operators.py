@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickbars.llm import jobs, languages, lattice, packing, passages, quality_rules, similarity, token_lengths
+from tickbars.llm import jobs, languages, lattice, packing, passages, quality_rules, similarity, token_lengths, token_store
 from tickbars.llm.encoder import text_encoder, tokenizer_file
 from tickbars.llm.fingerprints import edited, sampler
 from tickbars.llm.wavelet import WaveletMatrix, pack_shard, unpack_shard
@@ -103,6 +103,24 @@ def test_token_files_give_documents_back(spark, root, encoded):
         start += len(ids)
 
 
+def test_token_files_answer_searches(spark, scratch_dir):
+    texts = ["a b a", None, "b" * 50, "a a", "", "c a b"]
+    docs = spark.createDataFrame([(10 * n, t) for n, t in enumerate(texts)], "doc_id long, text string")
+    token_store.write_shards(docs.repartition(3), scratch_dir, tokenizer_file(), end_id=2, shard_tokens=5)
+    encode = text_encoder(tokenizer_file()).encode
+    plain = {10 * n: [*np.frombuffer(encode(t), "<u4").tolist(), 2] for n, t in enumerate(texts)}
+    corpus = [token for ids in plain.values() for token in ids]
+    asked = [plain[0][0], plain[0][1], 2, 49_000, 1 << 40]
+    counted = token_store.count_tokens(spark, scratch_dir, asked)
+    assert {tuple(r) for r in counted.collect()} == {(token, corpus.count(token)) for token in asked}
+    found = [tuple(r) for r in token_store.find_tokens(spark, scratch_dir, asked).collect()]
+    assert sorted(found) == sorted((t, d, at) for d, ids in plain.items() for at, t in enumerate(ids) if t in asked)
+    places = [0, 3, len(corpus) - 1, len(corpus), -1]
+    read = token_store.tokens_at(spark, scratch_dir, places)
+    assert {tuple(r) for r in read.collect()} == {(at, corpus[at]) for at in places[:3]}
+    assert token_store.tokens_at(spark, scratch_dir, []).isEmpty()
+
+
 def test_wavelet_matrix_against_plain_search():
     tokens = np.random.default_rng(1).integers(0, 9, 3000).astype(np.uint16)
     matrix, ids, lengths = unpack_shard(pack_shard(WaveletMatrix.build(tokens, 4), [5, None], [1000, 2000]))
@@ -111,6 +129,7 @@ def test_wavelet_matrix_against_plain_search():
         assert matrix.access(at) == tokens[at]
         assert matrix.count(3, at, 2999) == (tokens[at:2999] == 3).sum()
     places = np.flatnonzero(tokens == 7)
+    assert (matrix.places(7) == places).all() and not len(matrix.places(15)) and not len(matrix.places(99))
     assert [matrix.locate(7, k) for k in (0, 5, len(places) - 1)] == [places[0], places[5], places[-1]]
     with pytest.raises(IndexError):
         matrix.locate(7, len(places))

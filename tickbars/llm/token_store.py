@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +33,7 @@ def write_shards(
     """Write ``doc_id, text`` as token files of about ``shard_tokens`` ids.
 
     A null text is an empty document. A longer document has a file of its own.
+    Rows that repeat an id are documents of their own, in any order.
     """
     out = to_arrow_schema(StructType.fromDDL(MANIFEST))
     end = end_id.to_bytes(ID_BYTES, "little")
@@ -72,32 +73,87 @@ def write_shards(
     ordered.mapInArrow(run, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
-def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` of every document, from the files.
+def _over_shards(
+    spark: SparkSession, folder: str, answer: Callable[..., Iterable[tuple]], schema: str, wanted: Column | None = None
+) -> DataFrame:
+    """What ``answer`` finds in each file, one task per file.
 
-    ``start`` counts the tokens of all documents before it.
+    It gets a file's matrix, document ids, their lengths and the number of
+    tokens in all files before. Files can be chosen by ``start`` and ``n_tokens``.
     """
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     before = Window.orderBy(F.col("first_doc").asc_nulls_first(), "task_shard").rowsBetween(
         Window.unboundedPreceding, -1
     )
     # One small row per file; the files themselves are read in tasks of their own.
-    placed = manifest.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
+    placed = manifest.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"), "n_tokens")
+    if wanted is not None:
+        placed = placed.where(wanted)
 
     def start():
         files, path = FileSystem.from_uri(folder)
 
-        def read(name: str, first: int) -> Iterator[tuple]:
+        def read(name: str, first: int) -> Iterable[tuple]:
             with files.open_input_stream(f"{path}/{name}") as file:
-                matrix, doc_ids, lengths = unpack_shard(file.read())
-            tokens, at = matrix.tokens().astype("<u4"), 0
-            for doc_id, length in zip(doc_ids, lengths):
-                yield doc_id, first + at, length, zlib.crc32(tokens[at : at + length])
-                at += length
+                return answer(*unpack_shard(file.read()), first)
 
         return read
 
     tasks = max(1, manifest.count())
-    return map_rows(
-        placed.repartition(tasks), start, "doc_id long, start long, n_tokens long, ids_crc32 long", rows=1
+    return map_rows(placed.select("file", "start").repartition(tasks), start, schema, rows=1)
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of every document, from the files.
+
+    ``start`` counts the tokens of all documents before it.
+    """
+
+    def listed(matrix: WaveletMatrix, doc_ids: list, lengths: list[int], first: int) -> Iterator[tuple]:
+        tokens, at = matrix.tokens().astype("<u4"), 0
+        for doc_id, length in zip(doc_ids, lengths):
+            yield doc_id, first + at, length, zlib.crc32(tokens[at : at + length])
+            at += length
+
+    return _over_shards(spark, folder, listed, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def count_tokens(spark: SparkSession, folder: str, tokens: Sequence[int]) -> DataFrame:
+    """``token, occurrences`` in the whole corpus for each of a few tokens, without rebuilding any text."""
+
+    def counted(matrix: WaveletMatrix, doc_ids: list, lengths: list[int], first: int) -> Iterator[tuple]:
+        return ((token, matrix.count(token)) for token in set(tokens))
+
+    found = _over_shards(spark, folder, counted, "token long, n long")
+    return found.groupBy("token").agg(F.sum("n").alias("occurrences"))
+
+
+def find_tokens(spark: SparkSession, folder: str, tokens: Sequence[int]) -> DataFrame:
+    """Every occurrence of a few tokens: ``token, doc_id, at``, with ``at`` counted from the document's start."""
+
+    def located(matrix: WaveletMatrix, doc_ids: list, lengths: list[int], first: int) -> Iterator[tuple]:
+        ends = np.cumsum(lengths)
+        for token in set(tokens):
+            places = matrix.places(token)
+            owners = np.searchsorted(ends, places, side="right")
+            for place, owner in zip(places.tolist(), owners.tolist()):
+                yield token, doc_ids[owner], place - int(ends[owner]) + lengths[owner]
+
+    return _over_shards(spark, folder, located, "token long, doc_id long, at long")
+
+
+def tokens_at(spark: SparkSession, folder: str, positions: Sequence[int]) -> DataFrame:
+    """``position, token`` at a few positions in the corpus, opening only the files that hold them.
+
+    Positions count from the first document on, as ``start`` of :func:`read_shards` does.
+    Those outside the corpus give no row.
+    """
+
+    def read(matrix: WaveletMatrix, doc_ids: list, lengths: list[int], first: int) -> Iterator[tuple]:
+        return ((at, matrix.access(at - first)) for at in set(positions) if first <= at < first + matrix.size)
+
+    held = F.exists(
+        F.array(*map(F.lit, positions)).cast("array<long>"),
+        lambda at: (at >= F.col("start")) & (at < F.col("start") + F.col("n_tokens")),
     )
+    return _over_shards(spark, folder, read, "position long, token long", held)

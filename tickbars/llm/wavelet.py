@@ -125,11 +125,22 @@ class WaveletMatrix:
             at = plane.find(bit, at - self.zeros(plane) if bit else at)
         return at
 
+    def places(self, token: int) -> np.ndarray:
+        """All positions of a token, ascending."""
+        start, end = self._range(token, 0, self.size) if not token >> len(self.planes) else (0, 0)
+        at = np.arange(start, end)
+        for level, plane in enumerate(reversed(self.planes)):
+            if not len(at):
+                break
+            ones = plane.bits()
+            at = np.flatnonzero(ones)[at - self.zeros(plane)] if token >> level & 1 else np.flatnonzero(~ones)[at]
+        return at
+
 
 def pack_shard(matrix: WaveletMatrix, doc_ids: list[int | None], lengths: list[int]) -> bytes:
     """One file: a header, the documents' ids and lengths, then the planes.
 
-    Each plane is compressed on its own, so a reader opens only what it needs.
+    Each plane is compressed on its own. Ones are counted anew when a plane is searched.
     """
     squeeze = zstandard.ZstdCompressor(level=1).compress
     parts = [squeeze(json.dumps([doc_ids, lengths]).encode())]
