@@ -276,10 +276,26 @@ def test_languages_and_quality_are_learned(spark):
     assert 0 <= scores[-1].score <= 1
 
 
+def test_quality_can_depend_on_words_alone(spark):
+    """Made-up good and poor texts differ in a few of their words, not in letters, marks or repeats."""
+    rng = random.Random(8)
+    names = ["".join(rng.sample("abcdefghijklm", 6)) for _ in range(60)]
+    rows = []
+    for n in range(600):
+        own = names[:10] if n % 3 else names[10:20]
+        text = [rng.choice(own if k % 4 == 0 else names[20:]) for k in range(150)]
+        rows.append((n, " ".join(text), int(n % 3 > 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = passages.learn_quality(docs.select("doc_id", "text"), docs.where("doc_id < 400"))
+    scores = by_id(passages.score_quality(docs, model))
+    right = [(scores[n].score > 0.5) == (quality == 1) for n, _, quality in rows[400:]]
+    assert sum(right) >= 0.95 * len(right)
+
+
 def test_attention_slopes_match_differences():
     model = passages.AttentionModel.fresh(4)
     model.weights["score"] = np.random.default_rng(0).standard_normal((5, 1))
-    rows = np.random.default_rng(1).standard_normal((7, passages.KINDS + 3))
+    rows = np.random.default_rng(1).standard_normal((7, passages.FEATURES))
     starts, labels = np.array([0, 3]), np.array([0.0, 1.0])
 
     def loss():

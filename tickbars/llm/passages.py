@@ -20,6 +20,9 @@ PASSAGE_WORDS = 64
 # Bytes are told apart by kind: lower case, upper case, digits, other letters, each mark.
 MARKS = b".,!?;:#*$%&|<>-_'\"()/\\@=+"
 KINDS = 4 + len(MARKS)
+# Words are counted by a hash into this many columns, each word with a sign so that others cancel out.
+WORD_COLUMNS = 64
+FEATURES = KINDS + WORD_COLUMNS + 3
 
 
 @lru_cache(1)
@@ -36,26 +39,30 @@ def byte_kinds() -> np.ndarray:
 def passage_features(text: str | None) -> np.ndarray:
     """One row per passage of 64 words; a text without words has one passage of zeros.
 
-    A row holds how often each kind of byte occurs per word, and which shares of
-    the passage's words and word pairs have occurred before in the text.
+    A row holds how often each kind of byte occurs per word, hashed counts of the
+    words themselves, and which shares of the passage's words and word pairs have
+    occurred before in the text.
     """
     found = words(text)
     count = max(1, -(-len(found) // PASSAGE_WORDS))
     if not found:
-        return np.zeros((1, KINDS + 3), np.float32)
+        return np.zeros((1, FEATURES), np.float32)
     sizes = np.bincount(np.arange(len(found)) // PASSAGE_WORDS)
     lengths = np.fromiter(map(len, found), np.int64, len(found))
     owner = np.repeat(np.arange(len(found)) // PASSAGE_WORDS, lengths)
     kinds = byte_kinds()[np.frombuffer(b"".join(found), np.uint8)]
     table = np.bincount(owner * (KINDS + 1) + kinds, minlength=count * (KINDS + 1)).reshape(count, -1)
     hashes = word_hashes(found)
+    column = np.arange(len(found)) // PASSAGE_WORDS * WORD_COLUMNS + (hashes % np.uint64(WORD_COLUMNS)).astype(np.int64)
+    signs = np.where(hashes >> np.uint64(63), 1.0, -1.0)
+    named = np.bincount(column, signs, minlength=count * WORD_COLUMNS).reshape(count, -1) / sizes[:, None]
     pairs = hashes ^ np.roll(hashes, 1) * np.uint64(0x9E3779B97F4A7C15)
     repeats = []
     for keys in (hashes, pairs):
         again = np.ones(len(keys), bool)
         again[np.unique(keys, return_index=True)[1]] = False
         repeats.append(np.bincount(np.arange(len(found)) // PASSAGE_WORDS, again, minlength=count) / sizes)
-    features = [np.log1p(table[:, :KINDS] / sizes[:, None]), *(r[:, None] for r in repeats)]
+    features = [np.log1p(table[:, :KINDS] / sizes[:, None]), named, *(r[:, None] for r in repeats)]
     return np.hstack([*features, np.log(sizes)[:, None] / 4]).astype(np.float32)
 
 
@@ -68,7 +75,7 @@ class AttentionModel:
     @classmethod
     def fresh(cls, size: int = 16, seed: int = 3) -> AttentionModel:
         random = np.random.default_rng(seed)
-        shapes = {"encode": (KINDS + 4, size), "gate": (size, size), "value": (size, size), "attend": (size, 1)}
+        shapes = {"encode": (FEATURES + 1, size), "gate": (size, size), "value": (size, size), "attend": (size, 1)}
         found = {k: random.standard_normal(s) / np.sqrt(s[0]) for k, s in shapes.items()}
         return cls(found | {"score": np.zeros((size + 1, 1))})
 
@@ -156,7 +163,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 6_000)
     rows = map_rows(sample, start, "quality int, features binary").collect()
     model = AttentionModel.fresh()
     if rows:
-        bags = [np.frombuffer(r.features, np.float32).reshape(-1, KINDS + 3) for r in rows]
+        bags = [np.frombuffer(r.features, np.float32).reshape(-1, FEATURES) for r in rows]
         model.fit(bags, np.array([float(r.quality) for r in rows]))
     return model
 
