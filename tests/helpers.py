@@ -57,6 +57,24 @@ def assert_same(got: Counter, want: Counter):
     )
 
 
+def shuffled_rows(df) -> int:
+    """Runs a query and counts the rows that its final plan shuffled."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = df._jdf.queryExecution().executedPlan()
+        df.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+    def count(node) -> int:
+        written = node.metrics().get("shuffleRecordsWritten")
+        below = node.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(count(below.apply(i)) for i in range(below.size()))
+
+    return count(plan)
+
+
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     import os
