@@ -55,18 +55,34 @@ def test_near_copies_equal_all_pairs(spark, percent, find):
 
 
 def test_crowded_bands_lose_no_link(spark, monkeypatch):
-    """With no band small enough to compare directly, links are found by differences from leaders."""
+    """With no band small enough to compare directly, an exact join finds the links."""
     monkeypatch.setattr(minmax, "FEW", 1)
     texts = dict(enumerate(edited_copies(5, 80)))
     found = minmax.near_copies(spark.createDataFrame([(i, t, "en", "s", 0) for i, t in texts.items()], SCHEMA)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == components(texts, 85)
 
 
+def test_crowded_band_links_a_member_near_its_leader_with_one_far_from_it(spark, monkeypatch):
+    """The last text links only with one that has already been merged with the leader."""
+    monkeypatch.setattr(minmax, "FEW", 1)
+    words = prose(6, 150).split()
+
+    def changed(*places: int) -> str:
+        return " ".join(f"new{k}" if k in places else word for k, word in enumerate(words))
+
+    texts = dict(enumerate([changed(), *(changed(k) for k in range(5, 65, 3)), changed(80, 90), changed(80, 90, 110, 120)]))
+    want = components(texts, 85)
+    assert {component for _, component in want.values()} == {0}
+    found = minmax.near_copies(spark.createDataFrame([(i, t, "en", "s", 0) for i, t in texts.items()], SCHEMA)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == want
+
+
 def test_signature_estimates_similarity():
+    signature = minmax.Bands(bands=192, values=3, seed=12).signature
     pool = np.random.default_rng(1).integers(-(1 << 62), 1 << 62, 3000)
     for shared in (500, 1000, 1800):
         first, second = pool[:2000], pool[2000 - shared : 4000 - shared]
-        alike = (minmax.DIFFERENCES.signature(first) == minmax.DIFFERENCES.signature(second)).mean()
+        alike = (signature(first) == signature(second)).mean()
         assert alike == pytest.approx(len(np.intersect1d(first, second)) / len(np.union1d(first, second)), abs=0.08)
 
 

@@ -39,3 +39,9 @@ def connected_components(links: DataFrame, name: str) -> DataFrame:
             roots = found.select("component").distinct().select(F.col("component").alias("node"), "component")
             return found.unionByName(roots)
         edges = found
+
+
+def merge(groups: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """The components that further links ``a, b`` make of those known."""
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(links.unionByName(known), name)

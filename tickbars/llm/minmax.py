@@ -9,11 +9,10 @@ chance of 3 in 10 million.
 
 A large group of near copies would form a pair of each two members. Candidates
 are therefore first compared with a leader, the document closest to what the
-group has in common, and those that link are merged. Others may still link with
-each other. If they agree in a band with few documents, they are compared. If
-not, what each has different from the leader is hashed in the same way: two
-documents that link differ from it in much the same shingles, while unrelated
-edits of one text have hardly any difference in common.
+group has in common, and those that link are merged. Then documents of different
+groups that agree in a band with few documents are compared. Where a crowded band
+still holds several groups, an exact join on the rarest shingles of its documents
+finds every link between them.
 """
 
 from __future__ import annotations
@@ -22,9 +21,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.components import connected_components
-from tickbars.llm.pair_sets import linked_pairs, paired_sets, set_key, sets_link, shingle_sets
-from tickbars.llm.texts import map_rows, map_texts, stored
+from tickbars.llm.components import connected_components, merge
+from tickbars.llm.pair_sets import linked_pairs, set_key, shingle_sets
+from tickbars.llm.similarity import join_groups
+from tickbars.llm.texts import map_texts, stored
 
 PERCENT = 85
 # Members of a set that are permuted at once.
@@ -53,16 +53,13 @@ class Bands:
         least, greatest = np.min([part.min(1) for part in parts], 0), np.max([part.max(1) for part in parts], 0)
         return np.stack([least, greatest], 1).reshape(self.shape)
 
-    def keys(self, found: np.ndarray, base: int = 0) -> np.ndarray:
-        """A 64-bit hash of each band; bands never share one, nor do sets with another ``base``."""
+    def keys(self, found: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each band; bands never share one."""
         mixed = ((self.signature(found) + np.uint64(1)) * self.mixers).sum(1, dtype=np.uint64)
-        mixed ^= np.uint64(base * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
         return (mixed ^ (mixed >> np.uint64(31))).view(np.int64)
 
 
 WHOLE = Bands(bands=32, values=6, seed=11)
-# Differences from a leader agree less than whole sets, by a third at least.
-DIFFERENCES = Bands(bands=192, values=3, seed=12)
 
 
 def profile(docs: DataFrame) -> DataFrame:
@@ -96,26 +93,19 @@ def shared_bands(postings: DataFrame) -> DataFrame:
     return shared.join(leaders, "band")
 
 
-def compare_with_leaders(docs: DataFrame, shared: DataFrame, percent: int, name: str) -> DataFrame:
-    """``a, b, linked, differences`` of each document ``b`` and the first-ranked leader ``a`` of its bands.
+def leader_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each document ``b`` and the first-ranked leader ``a`` of its bands."""
+    return shared.groupBy(F.col("doc_id").alias("b")).agg((-F.max("leader")["col2"]).alias("a")).where("a <> b")
 
-    If they don't link, ``differences`` has the band hashes of what only one of the two has.
-    """
-    led = shared.groupBy(F.col("doc_id").alias("b")).agg((-F.max("leader")["col2"]).alias("a")).where("a <> b")
-
-    def start():
-        def compare(a: int, b: int, first: bytes, second: bytes) -> list[tuple]:
-            x, y = np.frombuffer(first, np.int64), np.frombuffer(second, np.int64)
-            if sets_link(x, y, percent):
-                return [(a, b, True, None)]
-            return [(a, b, False, DIFFERENCES.keys(np.setxor1d(x, y, assume_unique=True), a))]
-
-        return compare
 
-    compared = map_rows(
-        paired_sets(docs, led, name), start, "a long, b long, linked boolean, differences array<long>"
+def mixed_bands(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of bands with documents of several groups, with the ``group`` of each and the band's first, ``main``."""
+    of_group = groups.select(F.col("node").alias("doc_id"), "component")
+    grouped = postings.join(of_group, "doc_id", "left").select(
+        "band", "doc_id", "size", F.coalesce("component", "doc_id").alias("group")
     )
-    return stored(compared, f"{name}-compared")
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("main"), F.max("group").alias("last"))
+    return grouped.join(mixed.where("main <> last").drop("last"), "band")
 
 
 def candidates_between(postings: DataFrame, groups: DataFrame, percent: int, name: str) -> DataFrame:
@@ -123,12 +113,7 @@ def candidates_between(postings: DataFrame, groups: DataFrame, percent: int, nam
 
     In every band, documents outside its first group meet all others.
     """
-    of_group = groups.select(F.col("node").alias("doc_id"), "component")
-    grouped = postings.join(of_group, "doc_id", "left").select(
-        "band", "doc_id", "size", F.coalesce("component", "doc_id").alias("group")
-    )
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("main"), F.max("group").alias("last"))
-    met = stored(grouped.join(mixed.where("main <> last").drop("last"), "band"), f"{name}-mixed")
+    met = stored(mixed_bands(postings, groups), f"{name}-mixed")
     outside = met.where(F.col("group") != F.col("main")).select(
         "band", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "group"))
     )
@@ -139,13 +124,6 @@ def candidates_between(postings: DataFrame, groups: DataFrame, percent: int, nam
     return pairs.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
 
 
-def merge(groups: DataFrame | None, links: DataFrame, name: str) -> DataFrame:
-    """The groups that further links make of those known."""
-    if groups is not None:
-        links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    return connected_components(links, name)
-
-
 def near_copies(docs: DataFrame, percent: int = PERCENT, name: str = "minmax") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document of ``doc_id, text``.
 
@@ -162,20 +140,16 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, name: str = "minmax") -
     chosen = profiles.join(chosen, ["set_key", "doc_id"], "left_semi")
     postings = chosen.select("doc_id", F.col("n_shingles").cast("int").alias("size"), F.explode("bands").alias("band"))
 
-    groups, pairs = None, None
-    for turn in ("whole", "differences"):
-        shared = stored(shared_bands(postings), f"{name}-{turn}-bands")
-        compared = compare_with_leaders(docs, shared, percent, f"{name}-{turn}")
-        groups = merge(groups, compared.where("linked").select("a", "b"), f"{name}-{turn}-groups")
-        few = candidates_between(shared.where(F.col("n") <= FEW), groups, percent, f"{name}-{turn}-few")
-        pairs = few if pairs is None else pairs.union(few)
-        crowded = shared.where(F.col("n") > FEW).select("doc_id", "size").distinct()
-        apart = compared.where("not linked").select(F.col("b").alias("doc_id"), "differences").join(crowded, "doc_id")
-        postings = apart.select("doc_id", "size", F.explode("differences").alias("band"))
-    pairs = pairs.union(candidates_between(shared.where(F.col("n") > FEW), groups, percent, f"{name}-rest"))
-    pairs = stored(pairs.distinct(), f"{name}-pairs")
-    if not pairs.isEmpty():
-        groups = merge(groups, linked_pairs(docs, pairs, percent, f"{name}-links"), f"{name}-components")
+    shared = stored(shared_bands(postings), f"{name}-bands")
+    groups = connected_components(linked_pairs(docs, leader_pairs(shared), percent, f"{name}-led"), f"{name}-groups")
+    few = candidates_between(shared.where(F.col("n") <= FEW), groups, percent, name)
+    few = stored(few, f"{name}-pairs")
+    if not few.isEmpty():
+        groups = merge(groups, linked_pairs(docs, few, percent, f"{name}-links"), f"{name}-merged")
+    crowded = mixed_bands(shared.where(F.col("n") > FEW), groups).select("doc_id").distinct()
+    crowded = stored(crowded, f"{name}-crowded")
+    if not crowded.isEmpty():
+        groups = join_groups(docs.join(crowded, "doc_id", "left_semi"), percent, f"{name}-rest", groups)
 
     of_class = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickbars.llm.components import connected_components
+from tickbars.llm.components import connected_components, merge
 from tickbars.llm.pair_sets import linked_pairs, set_key, shingle_sets
 from tickbars.llm.texts import map_texts, stored, text_slices
 
@@ -194,6 +194,27 @@ def leader_pairs(shared: DataFrame, percent: int) -> DataFrame:
     return led.groupBy(F.col("doc_id").alias("b")).agg(F.mode("leader.doc_id", True).alias("a"))
 
 
+def merge_linked(
+    docs: DataFrame, spreads: DataFrame, shared: DataFrame, percent: int, name: str, known: DataFrame | None = None
+) -> DataFrame:
+    """``node, component`` of the documents that link, starting from the groups ``known``."""
+    led = with_like_spread(leader_pairs(shared, percent), spreads, percent)
+    links = linked_pairs(docs, led, percent, f"{name}-led")
+    groups = connected_components(links, f"{name}-groups") if known is None else merge(known, links, f"{name}-groups")
+
+    pairs = pairs_between_groups(shared, groups, percent, name)
+    pairs = stored(with_like_spread(pairs, spreads, percent), f"{name}-pairs")
+    if pairs.isEmpty():
+        return groups
+    return merge(groups, linked_pairs(docs, pairs, percent, f"{name}-links"), f"{name}-components")
+
+
+def join_groups(docs: DataFrame, percent: int, name: str, known: DataFrame) -> DataFrame:
+    """The groups ``node, component`` that all links between ``doc_id, text`` make of those known."""
+    _, _, spreads, shared = describe_sets(docs, percent, name)
+    return merge_linked(docs, spreads, shared, percent, name, known)
+
+
 def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document of ``doc_id, text``.
 
@@ -203,16 +224,7 @@ def linked_groups(docs: DataFrame, percent: int = PERCENT, name: str = "near") -
     document, and a row without an id is in no component.
     """
     profiles, classes, spreads, shared = describe_sets(docs, percent, name)
-    led = with_like_spread(leader_pairs(shared, percent), spreads, percent)
-    groups = connected_components(linked_pairs(docs, led, percent, f"{name}-led"), f"{name}-groups")
-
-    pairs = pairs_between_groups(shared, groups, percent, name)
-    pairs = stored(with_like_spread(pairs, spreads, percent), f"{name}-pairs")
-    if not pairs.isEmpty():
-        links = linked_pairs(docs, pairs, percent, f"{name}-links")
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(links.unionByName(known), f"{name}-components")
-
+    groups = merge_linked(docs, spreads, shared, percent, name)
     of_class = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
     )
