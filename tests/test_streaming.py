@@ -83,7 +83,10 @@ def test_late_tick_report_finds_the_dropped_tick(spark, scratch_dir):
     report = sj.late_tick_report(
         spark, lambda: archived_feed_stream(spark, _files(src), max_files_per_trigger=1), batch,
         os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ck"),
-    ).collect()
+    )
+    # The batch is decoded once for all bar widths.
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    report = report.collect()
     assert len(report) == 1
     row = report[0]
     assert (row["interval"], row["symbol"], row["start"]) == ("1mn", "LATE", T0)

@@ -29,6 +29,7 @@ from tickbars.operators.bars import (
     FIVE_MINUTE_TAG,
     ONE_MINUTE_TAG,
     RAW_TAG,
+    multi_width_bars,
     raw_points_as_store_rows,
     window_bars,
 )
@@ -228,30 +229,27 @@ def late_tick_report(spark: SparkSession, open_feed: Callable[[], DataFrame], ba
             for tag, width, delay in specs
         ]
     await_all(spark, queries)
-    parts = []
-    for (tag, width, _delay), query in zip(specs, queries):
-        mark = final_watermark(query)
-        streamed = read_streamed_store(spark, store, [tag]).select(
-            F.col("symbol").alias("s_symbol"), F.col("start").alias("s_start"), F.col("count").alias("counted")
-        )
-        batch = window_bars(batch_ticks, width, tag).select("symbol", "start", "end", F.col("count").alias("ticks"))
-        joined = batch.where(F.col("end") <= F.lit(mark)).join(
-            streamed,
-            batch["symbol"].eqNullSafe(streamed["s_symbol"]) & (batch["start"] == streamed["s_start"]),
-            "left",
-        )
-        counted = F.coalesce(F.col("counted"), F.lit(0)).cast("bigint")
-        parts.append(
-            joined.select(
-                F.lit(tag).alias("interval"), "symbol", "start", "end", "ticks",
-                counted.alias("counted"), (F.col("ticks") - counted).alias("dropped"),
-                F.lit(mark).alias("watermark"),
-            ).where(F.col("dropped") > 0)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    marks = [F.when(F.col("interval") == tag, F.lit(final_watermark(q))) for (tag, _, _), q in zip(specs, queries)]
+    # All widths in one aggregation, so that the batch is decoded once.
+    batch = multi_width_bars(batch_ticks, [(width, tag) for tag, width, _ in specs]).select(
+        "interval", "symbol", "start", "end", F.col("count").alias("ticks"), F.coalesce(*marks).alias("watermark")
+    )
+    streamed = read_streamed_store(spark, store, [tag for tag, _, _ in specs]).select(
+        F.col("interval").alias("s_interval"), F.col("symbol").alias("s_symbol"), F.col("start").alias("s_start"),
+        F.col("count").alias("counted"),
+    )
+    joined = batch.where(F.col("end") <= F.col("watermark")).join(
+        streamed,
+        (batch["interval"] == streamed["s_interval"])
+        & batch["symbol"].eqNullSafe(streamed["s_symbol"])
+        & (batch["start"] == streamed["s_start"]),
+        "left",
+    )
+    counted = F.coalesce(F.col("counted"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "interval", "symbol", "start", "end", "ticks",
+        counted.alias("counted"), (F.col("ticks") - counted).alias("dropped"), "watermark",
+    ).where(F.col("dropped") > 0)
 
 
 # --- entry points over a catalog of tables ---------------------------------------
