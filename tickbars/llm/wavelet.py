@@ -72,7 +72,8 @@ class WaveletMatrix:
         for level in reversed(range(levels)):
             ones = (tokens >> level & 1).astype(bool)
             planes.append(Plane(np.packbits(ones), len(tokens)))
-            tokens = np.concatenate([tokens[~ones], tokens[ones]])
+            # On mixed bits, taking by position is faster than by mask.
+            tokens = np.concatenate([tokens.take(np.flatnonzero(~ones)), tokens.take(np.flatnonzero(ones))])
         return cls(planes, len(tokens))
 
     def zeros(self, plane: Plane) -> int:
