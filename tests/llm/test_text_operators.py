@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickbars.llm import jobs, languages, lattice, packing, passages, quality_rules, similarity, token_lengths, token_store
-from tickbars.llm.encoder import text_encoder, tokenizer_file
+from tickbars.llm.encoder import PIECES, find_pieces, text_encoder, tokenizer_file
 from tickbars.llm.fingerprints import edited, sampler
 from tickbars.llm.wavelet import WaveletMatrix, pack_shard, unpack_shard
 
@@ -94,6 +94,14 @@ def test_encoding_equals_the_library(spark, root, texts, encoded):
     assert all(encode(t) == encoded[7 * n].tobytes() for n, t in enumerate(texts))
 
 
+def test_pieces_of_ascii_texts_follow_the_general_pattern():
+    # Made-up strings of the characters that the pattern tells apart.
+    chosen, signs = random.Random(5), "ab1 \n\t\r\x0b\x1c\x1f\x00'.,!\x7fstremvdlé\xa0"
+    for text in ("".join(chosen.choices(signs, k=8)) for _ in range(20_000)):
+        assert find_pieces(text) == PIECES.findall(text)
+        assert "".join(find_pieces(text)) == text
+
+
 def test_token_files_give_documents_back(spark, root, encoded):
     found, start = by_id(jobs.token_files(spark, root)), 0
     for doc_id, ids in encoded.items():

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -25,6 +26,10 @@ from tokenizers import Tokenizer
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The same for texts of ASCII characters, which is found in a fraction of the time.
+ASCII_PIECES = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
 ID_BYTES = 4
 # A mark after a word is a piece of its own.
 MARKS = frozenset(".,;:!?")
@@ -47,8 +52,13 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def find_pieces(text: str) -> list[str]:
+    """Cut a text without added tokens into the tokenizer's pieces."""
+    return (ASCII_PIECES if text.isascii() else PIECES).findall(text)
+
+
 class TextEncoder:
-    """Encodes texts with one vocabulary, keeping the ids of ``recent`` to twice as many chunks."""
+    """Encodes texts with one vocabulary, keeping the ids of ``recent`` to twice as many pieces."""
 
     def __init__(self, content: str, recent: int = 1 << 19) -> None:
         self._tokenizer = Tokenizer.from_str(content)
@@ -80,26 +90,31 @@ class TextEncoder:
             found += [part] if part in self._added else PIECES.findall(part)
         return found
 
-    def ids_of_chunk(self, chunk: str) -> bytes:
-        """The ids of a chunk of :meth:`number_chunks` or a piece of :meth:`pieces`."""
-        ids = self._ids.get(chunk)
+    def _ids_of_piece(self, piece: str) -> bytes:
+        ids = self._ids.get(piece)
         if ids is None:
-            ids = self._older.get(chunk)
-            if ids is not None:
-                pass
-            elif chunk in self._added:
-                ids = array("I", [self._tokenizer.token_to_id(chunk)]).tobytes()
-            elif chunk[:1] == " " and chunk[1:].isalpha():
-                ids = self._encode_piece(chunk)
-            else:
-                ends_word = chunk[-1:] in MARKS and chunk[1:-1].isalpha() and chunk[0] == " "
-                pieces = (chunk[:-1], chunk[-1]) if ends_word else PIECES.findall(chunk)
-                ids = b"".join(map(self.ids_of_chunk if len(pieces) > 1 else self._encode_piece, pieces))
+            ids = self._older.get(piece)
+            if ids is None:
+                ids = self._encode_piece(piece)
             if len(self._ids) >= self._recent:
                 self._ids, self._older = {}, self._ids
-            self._ids[chunk] = ids
+            self._ids[piece] = ids
         return ids
 
+    def ids_of_chunk(self, chunk: str) -> bytes:
+        """The ids of a chunk of :meth:`number_chunks` or a piece of :meth:`pieces`.
+
+        Only pieces are kept: most chunks of several are rare, and looking for them costs more than joining.
+        """
+        if chunk[:1] == " ":
+            if chunk[1:].isalpha():
+                return self._ids_of_piece(chunk)
+            if chunk[-1] in MARKS and chunk[1:-1].isalpha():
+                return self._ids_of_piece(chunk[:-1]) + self._ids_of_piece(chunk[-1])
+        if chunk in self._added:
+            return array("I", [self._tokenizer.token_to_id(chunk)]).tobytes()
+        return b"".join(map(self._ids_of_piece, find_pieces(chunk)))
+
     def number_chunks(self, texts: pa.Array) -> tuple[list[str], list[np.ndarray]]:
         """Chunks that are encoded on their own, and each text as their numbers.
 
@@ -128,7 +143,9 @@ class TextEncoder:
 
         numbers[bounds[:-1]] = len(cut.dictionary) + first.indices.to_numpy()
         found = np.split(numbers, bounds[1:-1])
-        chunks = pc.binary_join_element_wise(" ", cut.dictionary, "").to_pylist() + first.dictionary.to_pylist()
+        spaced = pc.binary_join_element_wise(" ", cut.dictionary, "")
+        # By way of an array of objects, strings come several times faster than from ``to_pylist``.
+        chunks = [c for part in (spaced, first.dictionary) for c in part.to_numpy(zero_copy_only=False).tolist()]
         more: dict[str, int] = {}
         for at in whole:
             pieces = self.pieces(texts[at].as_py())

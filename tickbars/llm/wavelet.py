@@ -81,15 +81,17 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane up."""
-        values = np.zeros(self.size, np.uint32)
+        values = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level, plane in enumerate(reversed(self.planes)):
             ones = plane.bits()
             split = self.size - int(np.count_nonzero(ones))
+            values[split:] |= values.dtype.type(1 << level)
             above = np.empty_like(values)
-            above[~ones] = values[:split]
-            above[ones] = values[split:] | np.uint32(1 << level)
+            # As in building, by position rather than by mask.
+            above[np.flatnonzero(~ones)] = values[:split]
+            above[np.flatnonzero(ones)] = values[split:]
             values = above
-        return values
+        return values.astype(np.uint32)
 
     def access(self, at: int) -> int:
         """The token at a position."""
